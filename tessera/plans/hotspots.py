@@ -16,9 +16,11 @@ from tessera.operators.hotcells import (
     neighbour_sums,
     top_cells,
 )
+from tessera.plans.spatial import hot_zones, split_tasks
 from tessera.session import materialize, read_table, workspace
+from tessera.sources.geo import valid_zones
 from tessera.sources.sinks import write_csv
-from tessera.sources.trips import valid_trips
+from tessera.sources.trips import pickup_points, valid_trips
 
 _TRIP_COLUMNS = ["trip_id", "pickup_time", "pickup_point"]
 
@@ -91,6 +93,44 @@ def hot_cells_on_sample(spark: SparkSession, data_dir: str, fraction: float = 0.
     return top_cells(gi_scores(count_cells(cells), MONTH_GRID), k)
 
 
+#: Hot-spot tasks of a run and their parameter counts.
+HOTSPOT_TASKS = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
+
+
+def run_hotspot_tasks(spark: SparkSession, args: list[str]) -> DataFrame:
+    """Run hot-spot tasks given as an argument list; task i writes to prefix + i.
+
+    args = [output_prefix, task, params..., task, params...] with
+    ``hotzoneanalysis TRIPS ZONES`` and ``hotcellanalysis TRIPS`` (Parquet
+    paths).  All tasks are validated before any runs.  Returns one row per
+    task: task_index, task, output_path and the number of rows written.
+    """
+    if not args:
+        raise ValueError("missing output prefix")
+    prefix, tasks = args[0], split_tasks(args[1:], HOTSPOT_TASKS)
+    rows = []
+    for i, (name, params) in enumerate(tasks):
+        path = f"{prefix}{i}"
+        trips = spark.read.parquet(params[0]).select(*_TRIP_COLUMNS)
+        if name == "hotzoneanalysis":
+            result = hot_zones(valid_zones(spark.read.parquet(params[1])), pickup_points(trips))
+            write_csv(result, path, order_by=["rectangle"], single_file=True)
+        else:
+            top = materialize(top_cells(gi_scores(count_cells(assign_cells(valid_trips(trips), MONTH_GRID)),
+                                                  MONTH_GRID), 50))
+            write_csv(top.select("x", "y", "z"), path, order_by=[F.col("rank")], single_file=True)
+        written = spark.read.csv(path).count()
+        rows.append((i, name, path, written))
+    return spark.createDataFrame(rows, "task_index int, task string, output_path string, rows bigint")
+
+
+def hotspot_entry_run(spark: SparkSession, data_dir: str, output_prefix: str | None = None) -> DataFrame:
+    """Hot zones then hot cells in one session, each written to its numbered folder."""
+    trips, zones = f"{data_dir}/trips.parquet", f"{data_dir}/zones.parquet"
+    prefix = output_prefix or workspace(spark, "hotspot_entry_run") + "/output"
+    return run_hotspot_tasks(spark, [prefix, "hotzoneanalysis", trips, zones, "hotcellanalysis", trips])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).  It is
 # written as the plain definition -- an all-pairs neighbourhood join -- so it

@@ -21,7 +21,14 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] = (), s
             out = out.sortWithinPartitions(*order_by)
     elif order_by:
         out = out.orderBy(*order_by)
-    out.write.mode("overwrite").option("header", "false").csv(path)
+    (out.write.mode("overwrite").option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def read_csv(spark, path: str, schema: str):
+    """Read a headerless CSV written by ``write_csv``, values kept exactly."""
+    return (spark.read.schema(schema).option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
