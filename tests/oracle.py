@@ -19,8 +19,10 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
