@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -21,8 +22,10 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -49,5 +52,9 @@ def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-9) -> None:
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
+            elif isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y) and all(
+                    math.isclose(p, q, rel_tol=rel, abs_tol=1e-6) if isinstance(p, float) else p == q
+                    for p, q in zip(x, y)), (ra, rb)
             else:
                 assert x == y, (ra, rb)
