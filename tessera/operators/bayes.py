@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_small
 from tessera.operators.profiling import melt
 
 
@@ -37,7 +36,7 @@ def nb_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], ids: S
     """
     long = melt(rows, features, keep=[*ids, *group_by], value_type="double").withColumnRenamed("column", "feature")
     m = model.withColumnRenamed(label, "_class")
-    joined = join_small(long, m, [*group_by, "feature"])
+    joined = long.join(m, [*group_by, "feature"])
     v = F.col("variance")
     logpdf = F.when(v > 0, -0.5 * F.log(F.lit(2 * math.pi) * v) - (F.col("value") - F.col("mean")) ** 2 / (2 * v))
     prior = math.log(1.0 / n_classes) if n_classes else None

@@ -5,7 +5,8 @@ with every interval of it.  Instead positions are cut into fixed buckets:
 each interval is clipped to the positions present and sent to the buckets
 it overlaps, each sample goes to its own bucket, and the join is an
 equi-join on (key, bucket) plus the exact bounds test.  A key holding a
-large share of all rows is spread over many buckets.
+large share of all rows is spread over many buckets.  The interval side is
+small; adaptive execution turns the join into a broadcast join at run time.
 """
 
 from __future__ import annotations
@@ -15,43 +16,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import BROADCAST_ROWS, small_enough
-
 #: Positions per bucket of the interval join.
 BUCKET = 2048
 
 
-def _bucketed_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str, start: str,
-                        stop: str, bucket: int) -> DataFrame:
+def bucketed_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str = "sample_idx",
+                       start: str = "start_sample", stop: str = "stop_sample", bucket: int = BUCKET) -> DataFrame:
+    """Intervals clipped to the positions present per key, one row per bucket they overlap.
+
+    Columns: ``_iv_<key>``..., ``_iv_start``, ``_iv_stop``, ``_b``.  Intervals
+    with start after stop, or outside the positions present, produce no row.
+    """
     bounds = points.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-    clipped = intervals.where(F.col(start) <= F.col(stop)).join(bounds, list(keys)).withColumns({
+    clipped = intervals.select(*keys, start, stop).where(F.col(start) <= F.col(stop)).join(bounds, list(keys))
+    clipped = clipped.withColumns({
         "_from": F.greatest(F.col(start), F.col("_lo")),
         "_to": F.least(F.col(stop), F.col("_hi")),
     }).where(F.col("_from") <= F.col("_to"))
-    return clipped.withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("_from") / bucket), F.floor(F.col("_to") / bucket)))
-    ).drop("_lo", "_hi", "_from", "_to")
+    spread = clipped.withColumn("_b", F.explode(F.sequence(F.floor(F.col("_from") / bucket),
+                                                           F.floor(F.col("_to") / bucket))))
+    return spread.select(*[F.col(k).alias(f"_iv_{k}") for k in keys], F.col(start).alias("_iv_start"),
+                         F.col(stop).alias("_iv_stop"), "_b")
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str = "sample_idx",
                   start: str = "start_sample", stop: str = "stop_sample", how: str = "inner",
-                  bucket: int = BUCKET, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                  bucket: int = BUCKET) -> DataFrame:
     """Points with start <= pos <= stop of an interval sharing their keys.
 
-    ``how='inner'`` gives one row per (point, matching interval) with the
-    point's columns; ``'left_anti'`` gives points in no interval and
-    ``'left_semi'`` points in at least one.  Intervals with start after
-    stop match nothing.
+    ``inner``: one row per (point, matching interval), point columns only.
+    ``left``: the same plus one row per point in no interval, with a boolean
+    ``matched`` column -- labelling in a single pass.  ``left_anti`` and
+    ``left_semi``: points in no interval / in at least one.
     """
-    iv = _bucketed_intervals(points, intervals.select(*keys, start, stop), keys, pos, start, stop, bucket)
-    iv = iv.select(*[F.col(k).alias(f"_iv_{k}") for k in keys], F.col(start).alias("_iv_start"),
-                   F.col(stop).alias("_iv_stop"), "_b")
+    iv = bucketed_intervals(points, intervals, keys, pos, start, stop, bucket)
     p = points.withColumn("_b", F.floor(F.col(pos) / bucket))
-    if small_enough(iv, broadcast_rows):
-        iv = F.broadcast(iv)
     cond = p["_b"] == iv["_b"]
     for k in keys:
         cond = cond & (p[k] == iv[f"_iv_{k}"])
     cond = cond & (p[pos] >= iv["_iv_start"]) & (p[pos] <= iv["_iv_stop"])
     joined = p.join(iv, cond, how)
+    if how == "left":
+        return joined.select(*points.columns, iv["_iv_start"].isNotNull().alias("matched"))
     return joined.select(*points.columns)

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_small
 
 #: Bits of the 64-bit hash used as the bucket of a seeded random order.
 HASH_BUCKET_BITS = 16
@@ -36,7 +35,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], buckets: Sequence[t
     before = Window.partitionBy(*partition_by).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*partition_by, *bcols,
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    numbered = join_small(keyed, offsets, [*partition_by, *bcols])
+    numbered = keyed.join(offsets, [*partition_by, *bcols])
     inside = Window.partitionBy(*partition_by, *bcols).orderBy(*order)
     return numbered.withColumn(name, (F.col("_off") + F.row_number().over(inside) - 1).cast("bigint")).drop(
         "_off", *bcols)

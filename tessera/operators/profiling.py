@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import strip_ws
-from tessera.operators.joins import join_small
 
 
 def _unpivot_one_row(agg_row: DataFrame, items: list[tuple[str, list[Column]]], names: list[str]) -> DataFrame:
@@ -153,8 +152,7 @@ def box_summary_approx(df: DataFrame, cols: Sequence[str], by: str, accuracy: in
 def _whiskers(freq: DataFrame, stats: DataFrame, by: str, weight: str) -> DataFrame:
     lo_fence, hi_fence = _fences(F.col("q1"), F.col("q3"))
     s = stats.withColumns({"_lo": lo_fence, "_hi": hi_fence}).withColumnRenamed(by, "_by")
-    # One row per (column, class): broadcast after the size check.
-    joined = join_small(freq, s, (freq["column"] == s["column"]) & freq[by].eqNullSafe(s["_by"])).drop(s["column"])
+    joined = freq.join(s, (freq["column"] == s["column"]) & freq[by].eqNullSafe(s["_by"])).drop(s["column"])
     v = F.col("value")
     return joined.groupBy("column", "_by", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("low"),

@@ -9,11 +9,10 @@ from tessera.operators.bayes import nb_fit, nb_predict, nb_scores
 from tessera.operators.blocks import POSITION_BUCKET, block_features, feature_names
 from tessera.operators.evaluation import weighted_summary
 from tessera.operators.intervals import interval_join
-from tessera.operators.joins import join_small
 from tessera.operators.ordering import global_positions, seeded_hash, seeded_positions
 from tessera.operators.pca import fit_pca
 from tessera.operators.profiling import melt
-from tessera.session import read_table, workspace
+from tessera.session import materialize, read_table, workspace
 from tessera.sources.emg import (
     CHANNELS,
     first_file_intervals,
@@ -56,7 +55,7 @@ def gesture_intervals_ingest(spark: SparkSession, data_dir: str, output: str | N
     reason = (F.when(F.col("subject").isNull(), "unparsed_path")
               .when(F.col("label_file") != F.col("_first"), "not_first_file")
               .when(F.col("start_frame").isNull() | F.col("stop_frame").isNull(), "null_frame"))
-    left_out = join_small(keyed, firsts, KEYS, "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    left_out = keyed.join(firsts, KEYS, "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
     write_table(left_out.select("label_file", "start_frame", "stop_frame", "tag", "reason"), f"{out}/left_out")
     write_table(kept, f"{out}/intervals")
     return spark.read.parquet(f"{out}/intervals")
@@ -74,15 +73,17 @@ def used_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     pairs_s = samples.select(*KEYS).distinct()
     pairs_i = intervals.select(*KEYS).distinct()
     both = pairs_s.join(pairs_i, KEYS)
-    return join_small(samples, both, KEYS, "left_semi"), join_small(intervals, both, KEYS, "left_semi")
+    return samples.join(both, KEYS, "left_semi"), intervals.join(both, KEYS, "left_semi")
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label 1 once per (sample, matching interval); label 0 for samples in no interval."""
+    """Label 1 once per (sample, matching interval); label 0 for samples in no interval.
+
+    One left outer interval join yields both classes in a single pass.
+    """
     samples, intervals = used_inputs(spark, data_dir)
-    pos = interval_join(samples, intervals, KEYS).withColumn("label", F.lit(1))
-    neg = interval_join(samples, intervals, KEYS, how="left_anti").withColumn("label", F.lit(0))
-    return pos.unionByName(neg)
+    joined = interval_join(samples, intervals, KEYS, how="left")
+    return joined.withColumn("label", F.col("matched").cast("int")).drop("matched")
 
 
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,9 @@ def emg_block_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return emg_block_features(spark, data_dir).dropna(subset=feature_names())
+    """Blocks without null features, checkpointed: the fits and the scoring read them
+    several times, and the block table is 200 times smaller than the samples."""
+    return materialize(emg_block_features(spark, data_dir).dropna(subset=feature_names()))
 
 
 def emg_pca_variance(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS) -> DataFrame:
@@ -286,7 +289,7 @@ def emg_subject_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED)
 def eating_activity_features(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = N_COMPONENTS) -> DataFrame:
     """Whole activity job: label, balance, 200-sample block features, standardise, project on k components."""
     balanced = balance(labelled_rows(spark, data_dir), seed)
-    blocks = blocks_of(balanced).dropna(subset=feature_names())
+    blocks = materialize(blocks_of(balanced).dropna(subset=feature_names()))
     return pca_scores(blocks, k)
 
 

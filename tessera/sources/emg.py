@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import join_small
 
 CHANNELS = [f"emg{i}" for i in range(1, 9)]
 RECORDING_PATH = r"^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$"
@@ -43,7 +42,7 @@ def first_files(df: DataFrame, file_col: str) -> DataFrame:
     """Rows of the file whose name sorts first within each (subject, utensil)."""
     keyed = df.where(F.col("subject").isNotNull())
     firsts = keyed.groupBy("subject", "utensil").agg(F.min(file_col).alias(file_col)).select(file_col)
-    return join_small(keyed, firsts, file_col, "left_semi")
+    return keyed.join(firsts, file_col, "left_semi")
 
 
 def recording_samples(emg: DataFrame) -> DataFrame:
