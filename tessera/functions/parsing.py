@@ -31,23 +31,46 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
+def numbers(text: Column, strip: str = r"[\s()]") -> Column:
+    """The comma-separated numbers of ``text`` as strings, after removing blanks and parentheses.
+
+    Only meaningful once ``text`` matched its full grammar; one regex
+    replacement and one split serve every number of the text.
+    """
+    return F.split(F.regexp_replace(text, strip, ""), ",")
+
+
+def nth_number(parts: Column, i: int) -> Column:
+    """The i-th number (from 0) of ``numbers(...)`` as a double; null when absent."""
+    return F.get(parts, i).try_cast("double")
+
+
 def number_group(text: Column, pattern: str, group: int) -> Column:
-    """Group ``group`` of ``pattern`` as a double; null when ``text`` does not match."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group).try_cast("double"))
+    """Number ``group`` (from 1) of ``text`` as a double when it matches ``pattern``, else null."""
+    return F.when(text.rlike(pattern), nth_number(numbers(text), group - 1))
 
 
 def is_finite(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
-def parse_time(text: Column) -> Column:
-    """Timestamp without time zone for text written exactly ``yyyy-MM-dd HH:mm:ss``.
+#: Pattern of the trip timestamps for Spark's datetime parser.
+TRIP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-    Returns null for any other form and for impossible dates or hours.
-    """
-    part = [F.regexp_extract(text, TRIP_TIME, g).try_cast("int") for g in range(1, 7)]
-    made = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    return F.when(text.rlike(TRIP_TIME), made)
+
+def is_trip_time(text: Column) -> Column:
+    """True when text is written exactly yyyy-MM-dd HH:mm:ss and names a real instant."""
+    return text.rlike(TRIP_TIME) & F.try_to_timestamp(text, F.lit(TRIP_TIME_FORMAT)).isNotNull()
+
+
+def trip_time_value(text: Column) -> Column:
+    """The timestamp (no time zone) of a text already known to pass ``is_trip_time``."""
+    return F.to_timestamp_ntz(text, F.lit(TRIP_TIME_FORMAT))
+
+
+def parse_time(text: Column) -> Column:
+    """Timestamp without time zone for text written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
+    return F.when(is_trip_time(text), trip_time_value(text))
 
 
 def strip_ws(text: Column) -> Column:

@@ -4,6 +4,11 @@ A trip row is usable when its pickup point is ``(longitude,latitude)`` with
 two finite numbers and its pickup time is written exactly
 ``yyyy-MM-dd HH:mm:ss``.  The first rule a row fails names its reason, so a
 quarantine can be audited.
+
+Each text is tested once against its full grammar; the numbers are then
+read with one replacement and one split.  Filters for usable rows are
+written on the raw columns, so the optimizer never has to inline a parsed
+column into a filter and evaluate the parse twice.
 """
 
 from __future__ import annotations
@@ -11,59 +16,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import PAREN_POINT, is_blank, is_finite, number_group, parse_time
+from tessera.functions.parsing import (
+    PAREN_POINT,
+    is_blank,
+    is_finite,
+    is_trip_time,
+    nth_number,
+    numbers,
+    trip_time_value,
+)
 
 #: Validation reasons in the order they are checked; the first that applies wins.
 REASONS = ["point_missing", "point_malformed", "point_not_finite", "time_missing", "time_malformed", "valid"]
 
 
-def pickup_x(point: Column) -> Column:
-    return number_group(point, PAREN_POINT, 1)
-
-
-def pickup_y(point: Column) -> Column:
-    return number_group(point, PAREN_POINT, 2)
-
-
-def point_reason(point: Column) -> Column:
-    """Reason a point text fails, or null when it is a usable point."""
-    x, y = pickup_x(point), pickup_y(point)
-    return (
-        F.when(is_blank(point), "point_missing")
-        .when(~point.rlike(PAREN_POINT), "point_malformed")
-        .when(~(is_finite(x) & is_finite(y)), "point_not_finite")
-    )
-
-
-def trip_reason(point: Column, time: Column) -> Column:
-    """First failed validation rule of a trip row, or ``valid``."""
-    return F.coalesce(
-        point_reason(point),
-        F.when(is_blank(time), "time_missing").when(parse_time(time).isNull(), "time_malformed"),
-        F.lit("valid"),
-    )
+def _point_columns(point: Column) -> dict[str, Column]:
+    parts = numbers(point)
+    return {"_pm": point.rlike(PAREN_POINT), "_px": nth_number(parts, 0), "_py": nth_number(parts, 1)}
 
 
 def parse_trips(trips: DataFrame) -> DataFrame:
-    """All trip columns plus pickup_ts, pickup_x, pickup_y and reason."""
+    """All trip columns plus pickup_ts, pickup_x, pickup_y (null unless valid) and reason."""
     point, time = F.col("pickup_point"), F.col("pickup_time")
-    return trips.withColumns(
-        {
-            "pickup_ts": parse_time(time),
-            "pickup_x": pickup_x(point),
-            "pickup_y": pickup_y(point),
-            "reason": trip_reason(point, time),
-        }
+    staged = trips.withColumns({**_point_columns(point), "_tok": is_trip_time(time)})
+    finite = is_finite(F.col("_px")) & is_finite(F.col("_py"))
+    reason = (
+        F.when(is_blank(point), "point_missing")
+        .when(~F.col("_pm"), "point_malformed")
+        .when(~finite, "point_not_finite")
+        .when(is_blank(time), "time_missing")
+        .when(~F.col("_tok"), "time_malformed")
+        .otherwise("valid")
     )
+    ok = F.col("_pm") & finite & F.col("_tok")
+    return staged.withColumns({
+        "pickup_ts": F.when(ok, trip_time_value(time)),
+        "pickup_x": F.when(ok, F.col("_px")),
+        "pickup_y": F.when(ok, F.col("_py")),
+        "reason": reason,
+    }).drop("_pm", "_px", "_py", "_tok")
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
     """Trip rows that pass every rule, with typed pickup columns (repeats kept)."""
-    return parse_trips(trips).where(F.col("reason") == "valid").drop("reason")
+    point, time = F.col("pickup_point"), F.col("pickup_time")
+    gated = trips.where(point.rlike(PAREN_POINT) & is_trip_time(time))
+    parts = numbers(point)
+    typed = gated.withColumns({
+        "pickup_ts": trip_time_value(time),
+        "pickup_x": nth_number(parts, 0),
+        "pickup_y": nth_number(parts, 1),
+    })
+    return typed.where(is_finite(F.col("pickup_x")) & is_finite(F.col("pickup_y")))
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
     """(x, y) of every trip whose pickup point parses, time ignored; repeats kept."""
     point = F.col("pickup_point")
-    x, y = pickup_x(point), pickup_y(point)
-    return trips.select(x.alias("x"), y.alias("y")).where(is_finite(F.col("x")) & is_finite(F.col("y")))
+    parts = numbers(point)
+    pts = trips.where(point.rlike(PAREN_POINT)).select(nth_number(parts, 0).alias("x"), nth_number(parts, 1).alias("y"))
+    return pts.where(is_finite(F.col("x")) & is_finite(F.col("y")))
