@@ -7,8 +7,9 @@ all trips is collapsed inside each map task before the shuffle.
 
 Neighbourhood sums are a scatter-and-aggregate: every occupied cell sends
 its count to the 27 cells around it and a groupBy on the target adds them
-up.  There is no theta join and no nested loop.  The global moments enter
-the score as one scalar subquery, which reuses the exchange of the count.
+up.  There is no theta join and no nested loop.  The count table is
+checkpointed once; the global moments enter the score as a scalar subquery
+over it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 @dataclass(frozen=True)
 class CellGrid:
@@ -153,6 +156,9 @@ def gi_scores(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
     denominator is 0 (all cells equal, or a neighbourhood as large as the grid).
     """
     n_cells = float(grid.n_cells)
+    # The count table has at most N rows whatever the input size; checkpoint it
+    # so the moments and the neighbourhood sums read it instead of re-scanning trips.
+    counts = materialize(counts)
     moments = grid_moments(counts, grid).select(F.struct("mean", "sd").alias("m")).scalar()
     mean, sd = moments.getField("mean"), moments.getField("sd")
     w = F.col("w").cast("double")
