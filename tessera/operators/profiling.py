@@ -164,22 +164,25 @@ def _whiskers(freq: DataFrame, stats: DataFrame, by: str, weight: str) -> DataFr
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns: a, b, r.
 
-    One aggregate pass; r is null when either column is constant, and the
-    diagonal is 1 for non-constant columns.
+    One aggregate pass computes every deviation and covariance; the single
+    result row (bounded by the number of column pairs) becomes the k x k
+    table.  r is null when either column is constant, and the diagonal is 1
+    for non-constant columns.
     """
     aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     aggs += [F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"_c{i}_{j}")
              for i, j in pairs]
-    row = df.agg(*aggs)
-    items = []
+    row = df.agg(*aggs).first()
+    sd = [row[f"_s{i}"] for i in range(len(cols))]
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            si, sj = F.col(f"_s{i}"), F.col(f"_s{j}")
             if i == j:
-                r = F.when(si > 0, F.lit(1.0))
+                r = 1.0 if sd[i] else None
             else:
                 lo, hi = min(i, j), max(i, j)
-                r = F.when((si > 0) & (sj > 0), F.col(f"_c{lo}_{hi}") / (si * sj))
-            items.append((a, [F.lit(b), r]))
-    return _unpivot_one_row(row, items, ["a", "b", "r"])
+                cov = row[f"_c{lo}_{hi}"]
+                r = cov / (sd[i] * sd[j]) if sd[i] and sd[j] and cov is not None else None
+            out.append((a, b, r))
+    return df.sparkSession.createDataFrame(out, "a string, b string, r double")

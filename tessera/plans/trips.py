@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import read_table, workspace
 from tessera.sources.sinks import write_table
-from tessera.sources.trips import parse_trips, valid_trips
+from tessera.sources.trips import parse_trips, rejected_trips, valid_trips
 
 #: Columns of an ingested trip, in output order.
 TRIP_OUTPUT = ["trip_id", "medallion", "pickup_ts", "pickup_x", "pickup_y", "payment_type", "total_amount",
@@ -40,18 +40,24 @@ def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None = None,
+                          files_per_date: int = 4) -> DataFrame:
     """Typed trip table partitioned by pickup date, exact repeats kept once; invalid rows quarantined.
 
     The written table keeps every raw column plus the parsed pickup columns.
     """
     out = output or workspace(spark, "trip_ingest_validated")
     raw = _trips(spark, data_dir)
-    parsed = parse_trips(raw)
-    write_table(parsed.where(F.col("reason") != "valid").select(*raw.columns, "reason"), f"{out}/quarantine")
-    good = (parsed.where(F.col("reason") == "valid").drop("reason").dropDuplicates(raw.columns)
-            .withColumn("pickup_date", F.to_date("pickup_ts")))
-    write_table(good, f"{out}/trips", partition_by=["pickup_date"])
+    write_table(rejected_trips(raw).select(*raw.columns, "reason"), f"{out}/quarantine")
+    # Rows are laid out by (pickup date, trip-id salt) and de-duplicated inside that
+    # layout: one shuffle serves both, each date is spread over `files_per_date`
+    # tasks (a busy date is not one task), and each task writes few date folders.
+    good = valid_trips(raw).withColumns({
+        "pickup_date": F.to_date("pickup_ts"),
+        "_salt": F.pmod(F.xxhash64("trip_id"), F.lit(files_per_date)),
+    })
+    laid_out = good.repartition("pickup_date", "_salt").dropDuplicates([*raw.columns, "pickup_date", "_salt"])
+    write_table(laid_out.drop("_salt"), f"{out}/trips", partition_by=["pickup_date"])
     return spark.read.parquet(f"{out}/trips").select(*TRIP_OUTPUT)
 
 

@@ -57,6 +57,24 @@ def parse_trips(trips: DataFrame) -> DataFrame:
     }).drop("_pm", "_px", "_py", "_tok")
 
 
+def usable_trip() -> Column:
+    """True exactly for rows with reason ``valid``, written on the raw columns.
+
+    Filtering on this, rather than on a computed reason column, keeps the
+    optimizer from inlining the whole parse into the filter.
+    """
+    point, time = F.col("pickup_point"), F.col("pickup_time")
+    parts = numbers(point)
+    return (point.rlike(PAREN_POINT) & is_trip_time(time)
+            & is_finite(nth_number(parts, 0)) & is_finite(nth_number(parts, 1)))
+
+
+def rejected_trips(trips: DataFrame) -> DataFrame:
+    """The raw rows that fail validation, with the reason of the first rule they fail."""
+    return parse_trips(trips.where(~F.coalesce(usable_trip(), F.lit(False)))).drop(
+        "pickup_ts", "pickup_x", "pickup_y")
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
     """Trip rows that pass every rule, with typed pickup columns (repeats kept)."""
     point, time = F.col("pickup_point"), F.col("pickup_time")
