@@ -62,7 +62,7 @@ def classification_report(preds: DataFrame, classes: Sequence[int] = (0, 1), lab
 
 def weighted_summary(preds: DataFrame, classes: Sequence[int] = (0, 1), label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
-    """One row: accuracy and support-weighted precision, recall and F1."""
+    """One row: accuracy, support-weighted precision, recall and F1, and the row count n."""
     row = _per_class(preds, classes, label, prediction)
     ps, rs, fs, ws = [], [], [], []
     for c in classes:
@@ -76,4 +76,4 @@ def weighted_summary(preds: DataFrame, classes: Sequence[int] = (0, 1), label: s
     acc = _safe_div(sum((F.col(f"_t{c}") for c in classes), F.lit(0)), n)
     wavg = [_safe_div(sum((m * w for m, w in zip(ms, ws)), F.lit(0.0)), n) for ms in (ps, rs, fs)]
     return row.select(acc.alias("accuracy"), wavg[0].alias("precision"), wavg[1].alias("recall"),
-                      wavg[2].alias("f1_score"))
+                      wavg[2].alias("f1_score"), n.alias("n"))

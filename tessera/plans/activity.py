@@ -239,14 +239,21 @@ def emg_recording_checks(spark: SparkSession, data_dir: str, bucket: int = POSIT
 
 
 def _split_within(blocks: DataFrame, by: list[str], seed: int) -> DataFrame:
-    """Tag each block test or train: exactly ceil(0.3 n) test blocks within each ``by`` group."""
+    """Tag each block test or train: exactly ceil(0.3 n) test blocks within each ``by`` group.
+
+    Group sizes come from a grouped count joined back (or one scalar count
+    when there is no group), never from an unpartitioned window.
+    """
     hashed = blocks.withColumn("_h", seeded_hash(seed, "subject", "utensil", "label", "block"))
     order = [F.col("_h"), F.col("subject"), F.col("utensil"), F.col("label"), F.col("block")]
     ranked = global_positions(hashed, order, [(F.shiftright(F.col("_h"), 48), True)], partition_by=by, name="_pos")
-    from pyspark.sql import Window
-    size = F.count(F.lit(1)).over(Window.partitionBy(*by)) if by else F.count(F.lit(1)).over(Window.partitionBy())
-    return ranked.withColumn("split", F.when(F.col("_pos") < F.ceil(size * 3 / 10), "test").otherwise("train")).drop(
-        "_h", "_pos")
+    if by:
+        sized = ranked.join(blocks.groupBy(*by).agg(F.count(F.lit(1)).alias("_size")), by)
+    else:
+        sized = ranked.withColumn("_size", blocks.agg(F.count(F.lit(1))).scalar())
+    n_test = F.floor((F.col("_size") * 3 + 9) / 10)
+    return sized.withColumn("split", F.when(F.col("_pos") < n_test, "test").otherwise("train")).drop(
+        "_h", "_pos", "_size")
 
 
 def emg_subject_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -269,9 +276,9 @@ def emg_subject_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED)
         preds = nb_predict(nb_scores(test, model, feats, ["block_id", *group] if group else ["block_id"],
                                      group_by=group, n_classes=2), ["block_id"])
         scored = test.select("block_id", "subject", "label").join(preds, "block_id")
-        overall = weighted_summary(scored).select(F.lit(mode).alias("mode"), F.lit(None).cast("int").alias("subject"),
-                                                  "*")
-        out.append(overall.join(scored.agg(F.count(F.lit(1)).alias("n_test")), how="inner"))
+        out.append(weighted_summary(scored).select(
+            F.lit(mode).alias("mode"), F.lit(None).cast("int").alias("subject"), "accuracy", "precision", "recall",
+            "f1_score", F.col("n").alias("n_test")))
         if group:
             for_subject = scored.groupBy("subject").agg(
                 F.count(F.lit(1)).alias("n_test"),

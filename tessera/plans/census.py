@@ -275,7 +275,8 @@ def census_income_models(spark: SparkSession, data_dir: str, output: str | None
     for name, model in fitted.items():
         model.write().overwrite().save(f"{out}/models/{name}")
         preds = M.predict(model, prep.test, ("person_id", "label"))
-        parts.append(weighted_summary(preds).select(F.lit(name).alias("model"), "*"))
+        parts.append(weighted_summary(preds).select(F.lit(name).alias("model"), "accuracy", "precision", "recall",
+                                                    "f1_score"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
