@@ -39,10 +39,12 @@ def estimator(name: str, n_train: int, seed: int = 99, c: float = 1.0, max_bins:
     reg = 1.0 / (c * max(n_train, 1))
     if name == "logistic_regression":
         return LogisticRegression(featuresCol="vec", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                                  standardization=False, maxIter=300, tol=1e-9)
+                                  standardization=False, maxIter=200, tol=1e-7)
     if name == "linear_svm":
+        # Hinge loss is not smooth, so the solver seldom meets a tight tolerance;
+        # the iteration cap bounds the number of Spark jobs.
         return LinearSVC(featuresCol="vec", labelCol="label", regParam=reg, standardization=False,
-                         maxIter=300, tol=1e-9)
+                         maxIter=100, tol=1e-6)
     if name == "decision_tree":
         return DecisionTreeClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=4,
                                       maxBins=max_bins, seed=seed)
