@@ -207,6 +207,7 @@ def prepare(spark: SparkSession, data_dir: str, levels_from: str = "all", seed:
 def _model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prep = prepare(spark, data_dir)
     model = M.fit(name, prep.train, prep.n_train)
+    prep.train.unpersist()
     return M.predict(model, prep.test, ("person_id", "label"))
 
 
@@ -244,7 +245,9 @@ def importance_table(spark: SparkSession, prep: Prepared, fitted: dict) -> DataF
 def census_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of every encoded feature in each of the four models."""
     prep = prepare(spark, data_dir)
-    return importance_table(spark, prep, fit_all(prep))
+    fitted = fit_all(prep)
+    prep.train.unpersist()
+    return importance_table(spark, prep, fitted)
 
 
 def census_top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
