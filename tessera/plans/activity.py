@@ -404,3 +404,31 @@ SELECT c.recording_file, rows, lines, rows - lines AS repeated, mx + 1 - lines A
                AND lk.t = regexp_extract(c.recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$', 2)
                AND lk.s = regexp_extract(c.recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$', 3)) AS has_labels
 FROM c JOIN b USING (recording_file)"""
+
+EMG_RECORDINGS_INGEST_SQL = rf"""
+WITH rec AS (
+  SELECT DISTINCT recording_file, line_no, ts, {_CH},
+         CAST(regexp_extract(recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$', 1) AS INT) AS subject,
+         regexp_extract(recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$', 2) AS utensil,
+         regexp_extract(recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$', 3) AS recording
+  FROM emg_samples WHERE regexp_matches(recording_file, '^sensor/user([0-9]+)/(fork|spoon)/([^/]+)_EMG\.txt$'))
+SELECT subject, utensil, recording, line_no AS sample_idx, ts, {_CH} FROM rec
+WHERE recording_file = (SELECT min(r2.recording_file) FROM rec r2 WHERE r2.subject = rec.subject AND r2.utensil = rec.utensil)"""
+
+GESTURE_INTERVALS_INGEST_SQL = rf"""
+WITH lab AS (
+  SELECT label_file, start_frame, stop_frame,
+         CAST(regexp_extract(label_file, '^truth/user([0-9]+)/(fork|spoon)/([^/]+)\.txt$', 1) AS INT) AS subject,
+         regexp_extract(label_file, '^truth/user([0-9]+)/(fork|spoon)/([^/]+)\.txt$', 2) AS utensil,
+         regexp_extract(label_file, '^truth/user([0-9]+)/(fork|spoon)/([^/]+)\.txt$', 3) AS recording
+  FROM gesture_intervals WHERE regexp_matches(label_file, '^truth/user([0-9]+)/(fork|spoon)/([^/]+)\.txt$'))
+SELECT subject, utensil, recording, start_frame, stop_frame FROM lab
+WHERE label_file = (SELECT min(l2.label_file) FROM lab l2 WHERE l2.subject = lab.subject AND l2.utensil = lab.utensil)
+  AND start_frame IS NOT NULL AND stop_frame IS NOT NULL"""
+
+EMG_FEATURE_SERIES_SQL = f"""WITH blocks AS ({EMG_BLOCK_FEATURES_SQL}),
+indexed AS (SELECT *, CAST(row_number() OVER (PARTITION BY label ORDER BY subject, utensil, block) - 1 AS BIGINT) AS idx
+            FROM blocks),
+wide AS (SELECT label, idx, {', '.join(feature_names())} FROM indexed)
+SELECT feature, label, idx, value
+FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(feature_names())}))"""

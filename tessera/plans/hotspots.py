@@ -189,3 +189,27 @@ FROM gs ORDER BY score DESC NULLS LAST, x DESC, y ASC, z DESC LIMIT 50
 """
 
 HOT_CELL_ANALYSIS_SQL = "SELECT rank, x, y, z FROM (" + HOT_CELLS_WITH_SCORES_SQL + ")"
+
+HOT_CELLS_DAY_OF_YEAR_SQL = _USABLE_TRIPS_SQL + r"""
+, cells AS (
+  SELECT CAST(floor(px / 1e-2) AS BIGINT) AS x, CAST(floor(py / 1e-2) AS BIGINT) AS y,
+         CAST(dayofyear(pts) AS BIGINT) AS z FROM usable),
+cc AS (SELECT CAST(x AS INT) AS x, CAST(y AS INT) AS y, CAST(z AS INT) AS z, count(*) AS n FROM cells
+       WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 1 AND 366 GROUP BY 1, 2, 3),
+gm AS (SELECT sum(n) / 1215486.0 AS mean,
+              sqrt(greatest(sum(CAST(n AS HUGEINT) * n) / 1215486.0 - pow(sum(n) / 1215486.0, 2), 0)) AS sd FROM cc),
+ns AS (
+  SELECT a.x, a.y, a.z,
+         (least(a.x + 1, -7370) - greatest(a.x - 1, -7450) + 1) * (least(a.y + 1, 4090) - greatest(a.y - 1, 4050) + 1)
+           * (least(a.z + 1, 366) - greatest(a.z - 1, 1) + 1) AS w,
+         sum(b.n) AS t
+  FROM cc a JOIN cc b ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1
+  GROUP BY a.x, a.y, a.z),
+gs AS (
+  SELECT ns.x, ns.y, ns.z,
+         CASE WHEN gm.sd * sqrt((1215486.0 * w - w * w) / 1215485.0) > 0
+              THEN (t - gm.mean * w) / (gm.sd * sqrt((1215486.0 * w - w * w) / 1215485.0)) END AS score
+  FROM ns, gm)
+SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, x DESC, y ASC, z DESC) AS INT) AS rank, x, y, z, score
+FROM gs ORDER BY score DESC NULLS LAST, x DESC, y ASC, z DESC LIMIT 50
+"""

@@ -42,3 +42,35 @@ def test_sample_global_index_is_a_permutation(spark, sf001):
     n = idx.count()
     stats = idx.agg(F.min("idx"), F.max("idx"), F.count_distinct("idx")).first()
     assert (stats[0], stats[1], stats[2]) == (0, n - 1, n)
+
+
+def test_more_jobs_match_reference_sql(spark, sf001):
+    from tests.oracle import assert_same
+
+    assert_same(hs.hot_cells_day_of_year(spark, sf001), hs.HOT_CELLS_DAY_OF_YEAR_SQL, sf001)
+    for name in ("emg_recordings_ingest", "gesture_intervals_ingest", "emg_feature_series"):
+        assert_same(getattr(ac, name)(spark, sf001), getattr(ac, name.upper() + "_SQL"), sf001)
+
+
+def test_standardized_features_have_zero_mean_unit_deviation(spark, sf001):
+    import numpy as np
+
+    from tessera.plans import census as cs
+
+    mat = np.array([r.features for r in cs.census_standardized(spark, sf001).collect()])
+    assert np.allclose(mat.mean(axis=0), 0.0, atol=1e-9)
+    sd = mat.std(axis=0)
+    assert np.all((np.abs(sd - 1.0) < 1e-9) | (sd < 1e-12))
+    one_hot = np.array([r.features for r in cs.census_one_hot(spark, sf001).collect()])
+    assert one_hot.shape == mat.shape and set(np.unique(one_hot[:, 6:])) <= {0.0, 1.0}
+
+
+def test_tree_importances_are_normalised(spark, sf001):
+    from tessera.operators import models as M
+    from tessera.plans import census as cs
+
+    prep = cs.prepare(spark, sf001)
+    tree = M.fit("decision_tree", prep.train, prep.n_train)
+    imp = M.importances("decision_tree", tree)
+    prep.train.unpersist()
+    assert len(imp) == len(prep.encoder.names) and abs(sum(imp) - 1.0) < 1e-9 and min(imp) >= 0.0
