@@ -382,3 +382,15 @@ CENSUS_SEGMENT_POINTS_SQL = f"WITH {_CLEAN_SQL} SELECT person_id, age, capital_g
 CENSUS_CATEGORY_CODES_SQL = f"""WITH {_CLEAN_SQL}, m AS ({_MELT_SQL})
 SELECT \"column\", value, CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY value) - 1 AS INT) AS code, n
 FROM (SELECT \"column\", value, count(*) AS n FROM m WHERE value IS NOT NULL GROUP BY \"column\", value)"""
+
+_LEVEL_LISTS = ", ".join(f"list_sort(list(DISTINCT {c})) AS {c}" for c in CATEGORICAL)
+_INDICATORS = " || ".join(
+    f"list_transform(list_slice(lv.{c}, 2, len(lv.{c})), lambda v: CASE WHEN kept.{c} = v THEN 1.0 ELSE 0.0 END)"
+    for c in CATEGORICAL)
+
+CENSUS_ONE_HOT_SQL = f"""WITH {_CLEAN_SQL}, kept AS (SELECT * FROM clean WHERE hours_per_week IS NOT NULL),
+lv AS (SELECT {_LEVEL_LISTS} FROM kept)
+SELECT person_id,
+       [{', '.join(f'CAST(kept.{c} AS DOUBLE)' for c in NUMERIC)}] || {_INDICATORS} AS features,
+       CAST(CASE WHEN income = '>50K' THEN 1 ELSE 0 END AS INT) AS label
+FROM kept, lv"""

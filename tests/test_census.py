@@ -69,3 +69,8 @@ def test_logistic_regression_beats_majority_and_ignores_partitioning(spark, sf00
     assert acc > max(ones, 1 - ones)
     again = cs.census_logistic_regression(spark, sf001).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
+
+
+def test_one_hot_matches_reference_sql(spark, sf001, odd):
+    assert_same(cs.census_one_hot(spark, sf001), cs.CENSUS_ONE_HOT_SQL, sf001)
+    assert_same(cs.census_one_hot(spark, odd), cs.CENSUS_ONE_HOT_SQL, odd)
