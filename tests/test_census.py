@@ -74,3 +74,19 @@ def test_logistic_regression_beats_majority_and_ignores_partitioning(spark, sf00
 def test_one_hot_matches_reference_sql(spark, sf001, odd):
     assert_same(cs.census_one_hot(spark, sf001), cs.CENSUS_ONE_HOT_SQL, sf001)
     assert_same(cs.census_one_hot(spark, odd), cs.CENSUS_ONE_HOT_SQL, odd)
+
+
+def test_approximate_quartiles_within_one_percent_rank(spark, sf001):
+    import numpy as np
+
+    clean = cs._clean(spark, sf001).toPandas()
+    for r in cs.census_box_summary_approx(spark, sf001).collect():
+        rows = clean if r.income is None else clean[clean.income == r.income]
+        vals = np.sort(rows[r.column].dropna().to_numpy(dtype=float))
+        n = len(vals)
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo, hi = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right")
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (r.column, r.income, p, q)
+        fence_lo, fence_hi = r.q1 - 1.5 * (r.q3 - r.q1), r.q3 + 1.5 * (r.q3 - r.q1)
+        assert r.low == vals[vals >= fence_lo].min() and r.high == vals[vals <= fence_hi].max()
+        assert r.outliers == int(((vals < r.low) | (vals > r.high)).sum())
