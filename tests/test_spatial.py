@@ -58,3 +58,26 @@ def test_hotspot_entry_run_writes_numbered_outputs(spark, sf001):
         hs.run_hotspot_tasks(spark, ["/nowhere/out", "hotcellanalysis", "a", "b"])
     with pytest.raises(ValueError):
         hs.run_hotspot_tasks(spark, ["/nowhere/out", "nosuchtask", "a"])
+
+
+def test_ingest_partitions_every_row(spark, odd):
+    from tessera.session import read_table
+
+    for name, table, key in (("places_ingest", "places", "place_id"), ("zones_ingest", "zones", "zone_id")):
+        out = f"{spark.sparkContext.getCheckpointDir()}/ingest-check-{name}"
+        good = getattr(sp, name)(spark, odd, output=out)
+        bad = spark.read.parquet(f"{out}/quarantine")
+        raw = read_table(spark, odd, table)
+        assert good.count() + bad.count() == raw.count()
+        assert good.join(bad, key).count() == 0
+        assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
+            "location_missing", "location_malformed", "location_not_finite",
+            "rectangle_missing", "rectangle_malformed", "rectangle_not_finite"}
+
+
+def test_spatial_batch_rejects_wrong_arity(spark):
+    with pytest.raises(ValueError):
+        sp.run_spatial_queries(spark, ["rangequery", "/nowhere/places.parquet"], "/nowhere/out")
+    with pytest.raises(ValueError):
+        sp.split_tasks(["distancequery", "a", "b"], sp.SPATIAL_QUERIES)
+    assert sp.split_tasks(["RangeQuery", "a", "b"], sp.SPATIAL_QUERIES) == [("rangequery", ["a", "b"])]
