@@ -82,3 +82,17 @@ def test_stream_zone_day_counts_survive_restart(spark, sf001):
 @pytest.mark.parametrize("name", ["trip_stream_ingest_restartable", "stream_cell_counts", "stream_zone_day_counts"])
 def test_stream_jobs_on_table_folder(spark, sf001, name):
     assert_same(getattr(st, name)(spark, sf001), getattr(st, name.upper() + "_SQL"), sf001)
+
+
+def test_validated_ingest_accounts_for_every_row(spark, odd):
+    out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/out"
+    returned = tp.trip_ingest_validated(spark, odd, output=out)
+    raw = spark.read.parquet(f"{odd}/trips.parquet")
+    table = spark.read.parquet(f"{out}/trips")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert set(raw.columns) <= set(table.columns) and "pickup_date" in table.columns
+    folders = [n for n in os.listdir(out + "/trips") if not n.startswith((".", "_"))]
+    assert folders and all(n.startswith("pickup_date=") for n in folders)
+    valid_rows = valid_trips(raw)
+    assert table.count() == valid_rows.dropDuplicates(raw.columns).count() == returned.count()
+    assert quarantine.count() + valid_rows.count() == raw.count()
