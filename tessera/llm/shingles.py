@@ -18,6 +18,7 @@ SHINGLE_WORDS = 5
 STEP_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
+_FACTOR = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
@@ -79,13 +80,19 @@ def text_steps(texts: pa.Array, most: int = STEP_BYTES) -> Iterator[tuple[int, i
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, number of words before each row and in all) of one step."""
+#: For texts that may differ in punctuation: only letters, digits and bytes beyond ASCII make words.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+def find_words(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends, number of words before each row and in all) of one step."""
     n = len(data)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     _Tables.reach(n + 1)
-    word = ~_SPACE[data]
+    word = ~separators[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], word[:-1]))
@@ -94,22 +101,27 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(word & (~after | cut[1:])) + 1
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_Tables.codes[data] * _Tables.up[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * _Tables.down[starts]), np.searchsorted(starts, offsets)
+    return mix((total[ends] - total[starts]) * _Tables.down[starts]), starts, ends, np.searchsorted(starts, offsets)
+
+
+def rolled(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on."""
+    out = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k, factor in enumerate(powers(_FACTOR, width)):
+        out += words[k : k + len(out)] * factor
+    return mix(out)
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text, in order."""
-    factors = powers(0xC2B2AE3D27D4EB4F, width)
+    factors = powers(_FACTOR, width)
     for first, end, data, offsets in text_steps(texts):
-        words, at = word_hashes(data, offsets)
-        rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
-        for k in range(width):
-            rolled += words[k : k + len(rolled)] * factors[k]
-        rolled = mix(rolled)
+        words, _, _, at = find_words(data, offsets)
+        every = rolled(words, width)
         for i in range(end - first):
             a, b = at[i], at[i + 1]
             if b - a >= width:
-                yield np.unique(rolled[a : b - width + 1])
+                yield np.unique(every[a : b - width + 1])
             elif b > a:
                 yield mix((words[a:b] * factors[: b - a]).sum(dtype=np.uint64, keepdims=True) + np.uint64(b - a))
             else:

@@ -152,7 +152,9 @@ class Scorer:
     def score(self, text: str) -> float:
         text = text.lower()
         strings = set(text.split())
-        strings.update(_SEPARATORS.sub("", x[0]) for x in _SPACED.finditer(text))
+        for found in _SPACED.finditer(text):  # a short word before may have joined the letters
+            joined = _SEPARATORS.sub("", found[0])
+            strings.update(joined[k:] for k in range(max(1, len(joined) - 3)))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known, best = self.known, self.model.rest
@@ -211,6 +213,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def learn(docs: DataFrame, labels: DataFrame) -> WordScores:
+    """Character model of all texts and word scores of the labelled ones."""
+    return learn_words(materialize(training_rows(docs, labels)), letter_model(docs))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Toxicity of every text, one row per row of ``docs``.
 
@@ -218,7 +225,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     from ``threshold`` up).  A null text counts as empty and gets the score of
     a text without any telling word.  Without labels nothing is toxic.
     """
-    model = learn_words(materialize(training_rows(docs, labels)), letter_model(docs))
+    model = learn(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
@@ -231,6 +238,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more."""
+    model = learn(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in batches:
+            texts = batch.column(batch.schema.names.index("text"))
+            yield batch.filter(pa.array([scorer.score(x.as_py() or "") < threshold for x in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and decision for every document."""
     return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
