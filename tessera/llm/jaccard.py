@@ -171,19 +171,21 @@ def similar_documents(
     classes = near.groupBy("same").agg(F.min("id").alias("top"))
     # One row of each class speaks for it; the others hang on it by a link.
     copies = near.select("id", "same").join(classes, "same").where("id != top").select(F.col("id").alias("a"), F.col("top").alias("b"))
-    tops = near.join(classes.select(F.col("top").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id"])
-    tops = materialize(tops.select("id", "n", "shared", "prefix", F.xxhash64("prefix", "n").alias("group")))
+    speakers = near.select("id", "same", "n", "prefix").join(classes.select(F.col("top").alias("id"), "same"), ["id", "same"])
+    tops = materialize(speakers.dropDuplicates(["id"]).withColumn("group", F.xxhash64("prefix", "n")))
     groups = tops.groupBy("group").agg(F.first("prefix").alias("prefix"))
     entries = groups.select("group", F.explode("prefix").alias("shingle"))
     hubs = entries.groupBy("shingle").agg(F.min("group").alias("hub"), F.count("*").alias("size")).where("size > 1")
     meeting = entries.join(hubs, "shingle").select(F.col("group").alias("a"), F.col("hub").alias("b"))
     around = components(meeting)
-    placed = tops.join(around, tops["group"] == around["node"], "left").withColumn("near", F.coalesce("component", "group"))
+    placed = tops.join(around, tops["group"] == around["node"], "left").select("id", "same", F.coalesce("component", "group").alias("near"))
     counts = placed.groupBy("near").agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    pairs = placed.join(counts.select("near", blocks.alias("blocks")), "near").select("near", "id", "n", "shared", own.alias("own"), other)
+    places = placed.join(counts.select("near", blocks.alias("blocks")), "near")
+    # The sets themselves, which are large, move only now.
+    pairs = near.select("id", "same", "n", "shared").join(places, ["id", "same"]).select("near", "id", "n", "shared", own.alias("own"), other)
     dealt = pairs.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     check = lambda rows: pd.DataFrame(verify(rows, percent), columns=["a", "b"])
     links = dealt.groupBy("near", "low", "high").applyInPandas(check, "a long, b long")
