@@ -86,7 +86,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     last = np.append(first[1:], len(chosen)) - 1
     real = chosen[first] >= 0
     first, last = first[real], last[real]
-    return hashes[chosen[first]], chosen[first], first, last
+    return mix(hashes[chosen[first]]), chosen[first], first, last  # mixed, as smallest hashes lie close together
 
 
 def text_anchors(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
