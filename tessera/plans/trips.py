@@ -40,8 +40,7 @@ def late_trip_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None = None,
-                          files_per_date: int = 4) -> DataFrame:
+def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed trip table partitioned by pickup date, exact repeats kept once; invalid rows quarantined.
 
     The written table keeps every raw column plus the parsed pickup columns.
@@ -49,15 +48,9 @@ def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None
     out = output or workspace(spark, "trip_ingest_validated")
     raw = _trips(spark, data_dir)
     write_table(rejected_trips(raw).select(*raw.columns, "reason"), f"{out}/quarantine")
-    # Rows are laid out by (pickup date, trip-id salt) and de-duplicated inside that
-    # layout: one shuffle serves both, each date is spread over `files_per_date`
-    # tasks (a busy date is not one task), and each task writes few date folders.
-    good = valid_trips(raw).withColumns({
-        "pickup_date": F.to_date("pickup_ts"),
-        "_salt": F.pmod(F.xxhash64("trip_id"), F.lit(files_per_date)),
-    })
-    laid_out = good.repartition("pickup_date", "_salt").dropDuplicates([*raw.columns, "pickup_date", "_salt"])
-    write_table(laid_out.drop("_salt"), f"{out}/trips", partition_by=["pickup_date"])
+    good = valid_trips(raw).dropDuplicates(raw.columns).withColumn("pickup_date", F.to_date("pickup_ts"))
+    # Few files per date, and as many tasks for a busy date as its size asks for.
+    write_table(good.hint("rebalance", "pickup_date"), f"{out}/trips", partition_by=["pickup_date"])
     return spark.read.parquet(f"{out}/trips").select(*TRIP_OUTPUT)
 
 
@@ -74,13 +67,15 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
     return rows.groupBy("trip_id").agg(latest.alias("_r")).select("trip_id", "_r.*")
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str, complete: bool = True) -> list[int]:
+    """Version numbers of a table; a failed merge leaves a folder without Spark's completion marker."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    names = [s.getPath().getName() for s in fs.listStatus(path)
+             if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
@@ -100,7 +95,7 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFram
     rows = batch.select(*UPSERT_COLUMNS)
     if versions:
         rows = spark.read.parquet(f"{table}/v={versions[-1]}").select(*UPSERT_COLUMNS).unionByName(rows)
-    nxt = (versions[-1] + 1) if versions else 0
+    nxt = max(_versions(spark, table, complete=False), default=-1) + 1
     write_table(latest_per_trip(rows), f"{table}/v={nxt}")
     return spark.read.parquet(f"{table}/v={nxt}")
 

@@ -38,8 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the directory set on the SparkContext or ``spark.checkpoint.dir``.
-    When neither is set (a local session), a folder below the SQL warehouse
-    is used and registered as the checkpoint directory.
+    When neither is set, a local session uses a folder below the SQL warehouse
+    and registers it; on a cluster, where that folder may be a local disk,
+    this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

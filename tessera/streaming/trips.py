@@ -25,11 +25,21 @@ from tessera.sources.trips import parse_trips, valid_trips
 TRIP_FILES = "trips*.parquet"
 
 
-def trip_stream(spark: SparkSession, source_dir: str, files: str = TRIP_FILES, files_per_batch: int = 1) -> DataFrame:
-    """Trip rows from the Parquet files in ``source_dir`` matching ``files``, oldest file first."""
-    schema = spark.read.option("pathGlobFilter", files).parquet(source_dir).schema
+def trip_stream(spark: SparkSession, source: str, files: str = TRIP_FILES, files_per_batch: int = 1) -> DataFrame:
+    """Trip rows from the Parquet files in ``source`` matching ``files``, oldest file first.
+
+    ``source`` is a watched folder, or the folder of a table (see ``table_files``).
+    """
+    schema = spark.read.option("pathGlobFilter", files).parquet(source).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", files)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream the stored table ``name`` from, be it one file or a folder of parts."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return (f"{data_dir}/{name}.parquet", "*.parquet") if folder else (data_dir, f"{name}.parquet")
 
 
 def _run(query) -> None:
@@ -38,36 +48,50 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_trip_stream(spark: SparkSession, source_dir: str, output: str, files: str = TRIP_FILES,
-                       lateness: str = "1 hour") -> DataFrame:
+def _stored(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` wrote to ``folder``."""
+    earlier = [n for n in _batch_ids(spark, folder) if n < batch_id]
+    return spark.read.parquet(folder).where(F.col("batch") < batch_id) if earlier else None
+
+
+def ingest_trip_stream(spark: SparkSession, source_dir: str, output: str, files: str = TRIP_FILES) -> DataFrame:
     """Validate arriving trips, drop rows equal to an earlier row, append valid rows exactly once.
 
-    Repeats are found by a streaming dropDuplicates over all columns; the
-    watermark on received_at lets old keys leave the state.  Valid rows go
-    to ``output/trips``, invalid rows with their reason to
+    Repeats are dropped within a batch and against all rows stored before,
+    however late they arrive and in whatever order.  Equal rows have equal
+    received_at, so only stored files of that time span are read.  Valid rows
+    go to ``output/trips``, invalid rows with their reason to
     ``output/quarantine``.  Processes all available files and returns the
     ingested table; a later call resumes from the checkpoint.
     """
     stream = trip_stream(spark, source_dir, files)
     raw_cols = stream.columns
-    deduped = (parse_trips(stream).withColumn("_wm", F.col("received_at").cast("timestamp"))
-               .withWatermark("_wm", lateness).dropDuplicates([*raw_cols, "_wm"]).drop("_wm"))
+    row_hash = [F.xxhash64(F.lit(k), *raw_cols).alias(f"row_hash_{k}") for k in (1, 2)]
+    hashes = ["row_hash_1", "row_hash_2"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_table(batch.where(F.col("reason") == "valid").drop("reason"), f"{output}/trips/batch={batch_id}")
-        write_table(batch.where(F.col("reason") != "valid").select(*raw_cols, "reason"),
+        new = parse_trips(batch).select("*", *row_hash).dropDuplicates(hashes)
+        span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+        for table in ("trips", "quarantine"):
+            stored = _stored(spark, f"{output}/{table}", batch_id)
+            if stored is not None:
+                same_time = F.col("received_at").between(F.lit(span["first"]), F.lit(span["last"])) | F.col("received_at").isNull()
+                new = new.join(stored.where(same_time).select(*hashes), hashes, "left_anti")
+        new.persist()
+        write_table(new.where(F.col("reason") == "valid").drop("reason"), f"{output}/trips/batch={batch_id}")
+        write_table(new.where(F.col("reason") != "valid").select(*raw_cols, *hashes, "reason"),
                     f"{output}/quarantine/batch={batch_id}")
-        batch.unpersist()
+        new.unpersist()
 
-    _run(deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{output}/_progress")
+    _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{output}/_progress")
          .trigger(availableNow=True).start())
     return spark.read.parquet(f"{output}/trips").select(*TRIP_OUTPUT)
 
 
 def trip_stream_ingest_restartable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream-ingest the trip table of ``data_dir`` with validation, de-duplication and restartable progress."""
-    return ingest_trip_stream(spark, data_dir, output or workspace(spark, "trip_stream_ingest"), files="trips.parquet")
+    source, files = table_files(spark, data_dir, "trips")
+    return ingest_trip_stream(spark, source, output or workspace(spark, "trip_stream_ingest"), files)
 
 
 def stream_cell_counts_from(spark: SparkSession, source_dir: str, output: str, files: str = TRIP_FILES) -> DataFrame:
@@ -105,50 +129,51 @@ def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
 
 def stream_cell_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running cell counts over the trip table of ``data_dir`` read as a stream."""
-    return stream_cell_counts_from(spark, data_dir, output or workspace(spark, "stream_cell_counts"),
-                                   files="trips.parquet")
+    source, files = table_files(spark, data_dir, "trips")
+    return stream_cell_counts_from(spark, source, output or workspace(spark, "stream_cell_counts"), files)
 
 
 def zone_day_counts_from(spark: SparkSession, source_dir: str, zones: DataFrame, output: str,
                          files: str = TRIP_FILES, close_after_days: int = 3) -> DataFrame:
-    """Pickups per zone and pickup day, each day emitted once when it closes.
+    """Pickups per zone and pickup day, each day emitted when it closes.
 
     A row counts when it is valid and received before its pickup date plus
-    ``close_after_days`` (midnight).  The day's close time is the event time
-    of a watermarked aggregation in append mode, so a zone-day is written
-    once, after the stream has moved past its close.  When the input is
-    bounded, days still open at the end are read from the committed state
-    and returned with the closed ones.
+    ``close_after_days`` (midnight); no other row changes that.  Every batch
+    stores its own counts.  A day closes when the latest received_at so far
+    passes its end; ``output/closed`` then gets its totals, and once more if
+    files that arrive out of order add to it.  Returns the totals of all days,
+    those still open at the end of the input included.
     """
-    trips = valid_trips(trip_stream(spark, source_dir, files))
-    day = F.to_date("pickup_ts")
-    close = F.date_add(day, close_after_days).cast("timestamp_ntz")
-    counted = trips.where(F.col("received_at") < close).select(
-        day.alias("pickup_date"), close.cast("timestamp").alias("close_at"),
-        F.col("pickup_x").alias("x"), F.col("pickup_y").alias("y"))
-    pairs = range_join(zones.select("zone_id", "min_x", "min_y", "max_x", "max_y"), counted)
-    agg = (pairs.withWatermark("close_at", f"{close_after_days} days")
-           .groupBy("zone_id", "pickup_date", "close_at").agg(F.count(F.lit(1)).alias("n")))
+    totals = lambda counts: counts.groupBy("zone_id", "pickup_date").agg(F.sum("n").cast("bigint").alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.select("zone_id", "pickup_date", "n"), f"{output}/closed/batch={batch_id}")
-
-    _run(agg.writeStream.outputMode("append").foreachBatch(write_batch)
+        day = F.to_date("pickup_ts")
+        in_time = F.col("received_at") < F.date_add(day, close_after_days).cast("timestamp_ntz")
+        counted = valid_trips(batch).where(in_time).select(
+            day.alias("pickup_date"), F.col("pickup_x").alias("x"), F.col("pickup_y").alias("y"))
+        pairs = range_join(zones.select("zone_id", "min_x", "min_y", "max_x", "max_y"), counted)
+        write_table(pairs.groupBy("zone_id", "pickup_date").agg(F.count(F.lit(1)).alias("n")), f"{output}/counts/batch={batch_id}")
+        write_table(batch.agg(F.max("received_at").alias("seen")), f"{output}/clock/batch={batch_id}")
+        before = _stored(spark, f"{output}/clock", batch_id)
+        last = before.agg(F.max("seen")).first()[0] if before is not None else None
+        now = spark.read.parquet(f"{output}/clock").where(F.col("batch") <= batch_id).agg(F.max("seen")).first()[0]
+        counts = spark.read.parquet(f"{output}/counts").where(F.col("batch") <= batch_id)
+        end = F.date_add("pickup_date", close_after_days).cast("timestamp_ntz")
+        added = counts.where(F.col("batch") == batch_id).select("zone_id", "pickup_date", F.lit(True).alias("added")).distinct()
+        newly = F.lit(True) if last is None else end > F.lit(last)
+        closed = totals(counts).join(added, ["zone_id", "pickup_date"], "left").where((end <= F.lit(now)) & (newly | F.col("added")))
+        write_table(closed.drop("added"), f"{output}/closed/batch={batch_id}")
+
+    _run(trip_stream(spark, source_dir, files).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{output}/_progress").trigger(availableNow=True).start())
-    closed = (spark.read.parquet(f"{output}/closed").select("zone_id", "pickup_date", "n")
-              if _batch_ids(spark, f"{output}/closed") else None)
-    raw_state = spark.read.format("statestore").load(f"{output}/_progress")
-    count_field = raw_state.schema["value"].dataType.fieldNames()[0]
-    state = raw_state.select(F.col("key.zone_id").alias("zone_id"), F.col("key.pickup_date").alias("pickup_date"),
-                             F.col("value").getField(count_field).cast("bigint").alias("n"))
-    return state if closed is None else closed.unionByName(state)
+    return totals(spark.read.parquet(f"{output}/counts"))
 
 
 def stream_zone_day_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Closed zone-day pickup counts over the trip table of ``data_dir`` read as a stream."""
     zones = valid_zones(spark.read.parquet(f"{data_dir}/zones.parquet"))
-    return zone_day_counts_from(spark, data_dir, zones, output or workspace(spark, "stream_zone_day_counts"),
-                                files="trips.parquet")
+    source, files = table_files(spark, data_dir, "trips")
+    return zone_day_counts_from(spark, source, zones, output or workspace(spark, "stream_zone_day_counts"), files)
 
 
 # ---------------------------------------------------------------------------

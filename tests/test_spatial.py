@@ -1,4 +1,6 @@
 import pytest
+
+from tessera.operators.spatial import distance_filter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
@@ -81,3 +83,8 @@ def test_spatial_batch_rejects_wrong_arity(spark):
     with pytest.raises(ValueError):
         sp.split_tasks(["distancequery", "a", "b"], sp.SPATIAL_QUERIES)
     assert sp.split_tasks(["RangeQuery", "a", "b"], sp.SPATIAL_QUERIES) == [("rangequery", ["a", "b"])]
+
+
+def test_points_at_the_very_edge_of_a_circle_count(spark):
+    points = spark.createDataFrame([(0.001, 0.0), (0.0009, 0.0)], "x double, y double")
+    assert distance_filter(points, (0.021, 0.0), 0.02).count() == 1

@@ -3,6 +3,8 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tessera.plans import trips as tp
@@ -96,3 +98,38 @@ def test_validated_ingest_accounts_for_every_row(spark, odd):
     valid_rows = valid_trips(raw)
     assert table.count() == valid_rows.dropDuplicates(raw.columns).count() == returned.count()
     assert quarantine.count() + valid_rows.count() == raw.count()
+
+
+def _reversed_and_future(spark, data_dir):
+    """The trip table in files that arrive newest first, as a folder, with one made-up trip of 2099."""
+    source = tempfile.mkdtemp(prefix="reversed-", dir="/tmp")
+    trips = spark.read.parquet(f"{data_dir}/trips.parquet")
+    future = trips.where("pickup_time like '2031-%'").limit(1).withColumn("pickup_time", F.lit("2099-01-01 00:00:00"))
+    trips = trips.union(future)
+    parts = trips.withColumn("part", F.ntile(3).over(Window.orderBy("received_at"))).persist()
+    spark.read.parquet(f"{data_dir}/zones.parquet").write.parquet(os.path.join(source, "zones.parquet"))
+    table = os.path.join(source, "trips.parquet")
+    for part in (3, 2, 1):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(table)
+    return source
+
+
+def test_streams_keep_rows_that_arrive_in_any_order(spark, sf0001):
+    source = _reversed_and_future(spark, sf0001)
+    expected = tp.trip_ingest_validated(spark, source)
+    got = st.trip_stream_ingest_restartable(spark, source)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    output = tempfile.mkdtemp(prefix="zone-days-", dir="/tmp")
+    counts = {(r.zone_id, r.pickup_date): r.n for r in st.stream_zone_day_counts(spark, source, output).collect()}
+    whole = st.stream_zone_day_counts(spark, sf0001)
+    assert {k: n for k, n in counts.items() if k[1].year < 2099} == {(r.zone_id, r.pickup_date): r.n for r in whole.collect()}
+    closed = spark.read.parquet(f"{output}/closed").groupBy("zone_id", "pickup_date").agg(F.max_by("n", "batch").alias("n")).collect()
+    assert closed and all(counts[r.zone_id, r.pickup_date] == r.n for r in closed)
+
+
+def test_merge_after_a_failed_merge(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="failed-", dir="/tmp") + "/t"
+    rows = valid_trips(spark.read.parquet(f"{sf0001}/trips.parquet"))
+    first = tp.upsert_latest(spark, table, rows).count()
+    os.makedirs(f"{table}/v=1")  # what a merge that broke off leaves
+    assert tp.upsert_latest(spark, table, rows).count() == first
