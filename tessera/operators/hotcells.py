@@ -90,14 +90,14 @@ def cell_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("n"))
 
 
-def grid_moments(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
-    """One row: occupied, total, sum_sq, mean and sd over all N grid cells.
+def grid_moments(counts: DataFrame, grid: CellGrid = MONTH_GRID, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (or one per ``by`` group): occupied, total, sum_sq, mean and sd over all N grid cells.
 
     Empty cells count as zeros.  The sum of squares is added as a decimal so
     it cannot overflow; sd is the population form, clamped at 0.
     """
     n_cells = float(grid.n_cells)
-    sums = counts.agg(
+    sums = counts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("occupied"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum(F.col("n").cast("decimal(38,0)") * F.col("n")), F.lit(0)).alias("sum_sq"),
@@ -105,6 +105,7 @@ def grid_moments(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
     mean = F.col("total") / F.lit(n_cells)
     var = F.col("sum_sq").cast("double") / F.lit(n_cells) - mean * mean
     return sums.select(
+        *by,
         "occupied",
         "total",
         F.col("sum_sq").cast("bigint").alias("sum_sq"),
@@ -120,14 +121,25 @@ def _extent(c: Column, lo: int, hi: int) -> Column:
     return F.least(c + 1, F.lit(hi)) - F.greatest(c - 1, F.lit(lo)) + 1
 
 
-def neighbour_sums(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
+def neighbourhood_size(grid: CellGrid = MONTH_GRID) -> Column:
+    """In-grid cells of the 3x3x3 block around cell (x, y, z), the cell included."""
+    return (_extent(F.col("x"), grid.x_lo, grid.x_hi) * _extent(F.col("y"), grid.y_lo, grid.y_hi)
+            * _extent(F.col("z"), grid.z_lo, grid.z_hi)).cast("int")
+
+
+def neighbour_sums(counts: DataFrame, grid: CellGrid = MONTH_GRID, by: tuple[str, ...] = (),
+                   empty_cells: bool = False) -> DataFrame:
     """Per occupied cell: x, y, z, n, w (in-grid neighbourhood size), occupied and total.
 
     The neighbourhood is the 3x3x3 block around a cell, the cell included.
+    Cells that differ in a ``by`` column, such as the month, are never
+    neighbours.  ``empty_cells`` also returns cells without points (n null)
+    that have an occupied neighbour.
     """
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
                         for dx, dy, dz in _OFFSETS])
-    spread = counts.select("x", "y", "z", "n", F.inline(offsets)).select(
+    spread = counts.select(*by, "x", "y", "z", "n", F.inline(offsets)).select(
+        *by,
         (F.col("x") + F.col("dx")).alias("x"),
         (F.col("y") + F.col("dy")).alias("y"),
         (F.col("z") + F.col("dz")).alias("z"),
@@ -136,17 +148,23 @@ def neighbour_sums(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
     )
     summed = (
         spread.where(grid.contains(F.col("x"), F.col("y"), F.col("z")))
-        .groupBy("x", "y", "z")
+        .groupBy(*by, "x", "y", "z")
         .agg(
             F.sum(F.when(F.col("is_self"), F.col("n"))).alias("n"),
             F.count(F.lit(1)).cast("int").alias("occupied"),
             F.sum("n").alias("total"),
         )
-        .where(F.col("n").isNotNull())
     )
-    w = (_extent(F.col("x"), grid.x_lo, grid.x_hi) * _extent(F.col("y"), grid.y_lo, grid.y_hi)
-         * _extent(F.col("z"), grid.z_lo, grid.z_hi))
-    return summed.select("x", "y", "z", "n", w.cast("int").alias("w"), "occupied", "total")
+    if not empty_cells:
+        summed = summed.where(F.col("n").isNotNull())
+    return summed.select(*by, "x", "y", "z", "n", neighbourhood_size(grid).alias("w"), "occupied", "total")
+
+
+def gi_score(total: Column, w: Column, mean: Column, sd: Column, grid: CellGrid = MONTH_GRID) -> Column:
+    """(total - mean*w) / (sd * sqrt((N*w - w^2) / (N - 1))), null when the denominator is 0."""
+    n_cells, w = float(grid.n_cells), w.cast("double")
+    den = sd * F.sqrt((F.lit(n_cells) * w - w * w) / F.lit(n_cells - 1.0))
+    return F.when(den > 0, (total - mean * w) / den)
 
 
 def gi_scores(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
@@ -155,15 +173,12 @@ def gi_scores(counts: DataFrame, grid: CellGrid = MONTH_GRID) -> DataFrame:
     score = (t - mean*w) / (sd * sqrt((N*w - w^2) / (N - 1))), null when the
     denominator is 0 (all cells equal, or a neighbourhood as large as the grid).
     """
-    n_cells = float(grid.n_cells)
     # The count table has at most N rows whatever the input size; checkpoint it
     # so the moments and the neighbourhood sums read it instead of re-scanning trips.
     counts = materialize(counts)
     moments = grid_moments(counts, grid).select(F.struct("mean", "sd").alias("m")).scalar()
     mean, sd = moments.getField("mean"), moments.getField("sd")
-    w = F.col("w").cast("double")
-    den = sd * F.sqrt((F.lit(n_cells) * w - w * w) / F.lit(n_cells - 1.0))
-    score = F.when(den > 0, (F.col("total") - mean * w) / den)
+    score = gi_score(F.col("total"), F.col("w"), mean, sd, grid)
     return neighbour_sums(counts, grid).select(
         "x", "y", "z", "n", "w", F.col("total").alias("t"), score.alias("score")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import models as M
@@ -135,6 +135,33 @@ def census_segment_points(spark: SparkSession, data_dir: str, income: str = POSI
     return _clean(spark, data_dir).where(F.col("income") == income).select("person_id", x, y)
 
 
+#: Columns that make up a marketing profile, in ranking order.
+PROFILE = ["age_group", "sex", "marital_status", "education"]
+
+
+def marketing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups by age, sex, marital status and education, ranked by persons earning at most 50K.
+
+    The profile table is bounded by the values of its four columns, so one
+    task can rank it.
+    """
+    below = F.col("income") == "<=50K"
+    rows = clean_census(read_table(spark, data_dir, "census")).withColumn(
+        "age_group", F.when(F.col("age") < 34, "under 34").when(F.col("age") >= 34, "34 and over"))
+    profiles = rows.groupBy(*PROFILE).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(below).alias("below_50k"),
+        F.count_if(F.col("income") == POSITIVE_INCOME).alias("above_50k"),
+        F.coalesce(F.sum(F.when(below, F.col("fnlwgt"))), F.lit(0)).alias("people_below"))
+    everyone = Window.partitionBy()
+    return profiles.select(
+        F.row_number().over(everyone.orderBy(F.col("below_50k").desc(), *PROFILE)).alias("rank"),
+        *PROFILE, "persons", "below_50k", "above_50k",
+        (F.col("below_50k") / F.col("persons")).alias("share_below"),
+        F.try_divide("below_50k", F.sum("below_50k").over(everyone)).alias("class_share"),
+        "people_below")
+
+
 def census_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary of every text column: value, 0-based sorted code and row count."""
     return category_dictionary(_clean(spark, data_dir), STRINGS)
@@ -394,3 +421,15 @@ SELECT person_id,
        [{', '.join(f'CAST(kept.{c} AS DOUBLE)' for c in NUMERIC)}] || {_INDICATORS} AS features,
        CAST(CASE WHEN income = '>50K' THEN 1 ELSE 0 END AS INT) AS label
 FROM kept, lv"""
+
+MARKETING_PROFILES_SQL = f"""WITH {_CLEAN_SQL},
+p AS (
+  SELECT CASE WHEN age < 34 THEN 'under 34' WHEN age >= 34 THEN '34 and over' END AS age_group, sex, marital_status, education,
+         count(*) AS persons, count(*) FILTER (income = '<=50K') AS below_50k, count(*) FILTER (income = '>50K') AS above_50k,
+         CAST(coalesce(sum(fnlwgt) FILTER (income = '<=50K'), 0) AS BIGINT) AS people_below
+  FROM clean GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY below_50k DESC, age_group NULLS FIRST, sex NULLS FIRST, marital_status NULLS FIRST,
+                               education NULLS FIRST) AS INT) AS rank,
+       age_group, sex, marital_status, education, persons, below_50k, above_50k, below_50k / persons AS share_below,
+       below_50k / (SELECT sum(below_50k) FROM p) AS class_share, people_below
+FROM p"""
