@@ -1,11 +1,10 @@
-"""Gaussian naive Bayes as grouped aggregates.
+"""Gaussian naive Bayes: fitting as grouped aggregates, scoring inside each row.
 
 Fitting is one groupBy: mean, sample variance and count per (group, class,
-feature).  Scoring melts the features of each row, joins the small model
-table on (group, feature) and adds log densities per class; the predicted
-class is an argmax inside one more groupBy, the lower class on a tie.  With
-``group_by`` many independent models (one per subject, say) are fitted and
-applied in the same passes.
+feature).  The model is small, so scoring hands it to every row as an array
+of classes and adds the log densities there: the rows are neither melted nor
+shuffled.  With ``group_by`` many independent models (one per subject, say)
+are fitted in one pass, and each row gets the model of its group.
 """
 
 from __future__ import annotations
@@ -13,40 +12,68 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.profiling import melt
 
 
-def nb_fit(train: DataFrame, features: Sequence[str], label: str = "label", group_by: Sequence[str] = ()) -> DataFrame:
-    """(group..., label, feature, mean, variance, n); variance is the sample form."""
+def nb_fit(train: DataFrame, features: Sequence[str], label: str = "label", group_by: Sequence[str] = (),
+           variance_floor: float | None = None) -> DataFrame:
+    """(group..., label, feature, mean, variance, n); variance is the sample form.
+
+    With ``variance_floor`` no variance is below it or null, so a feature that
+    is constant within a class, or seen once, still gives that class a score.
+    """
     long = melt(train, features, keep=[*group_by, label], value_type="double")
+    variance = F.var_samp("value")
+    if variance_floor is not None:
+        variance = F.greatest(variance, F.lit(variance_floor))
     return long.groupBy(*group_by, label, "column").agg(
-        F.avg("value").alias("mean"), F.var_samp("value").alias("variance"), F.count("value").alias("n")
+        F.avg("value").alias("mean"), variance.alias("variance"), F.count("value").alias("n")
     ).withColumnRenamed("column", "feature")
 
 
+def _log_density(param: Column, x: Column) -> Column:
+    v = param["variance"]
+    return F.when(v > 0, -0.5 * F.log(F.lit(2 * math.pi) * v) - (x - param["mean"]) ** 2 / (2 * v))
+
+
+def _with_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], label: str, group_by: Sequence[str],
+                 prior: float) -> DataFrame:
+    """Add ``_scores``: an array of (class, score); null for groups without a model."""
+    params = [F.max(F.when(F.col("feature") == f, F.struct("mean", "variance"))) for f in features]
+    classes = model.groupBy(*group_by, F.col(label).alias("_class")).agg(F.array(*params).alias("_params"))
+    models = classes.groupBy(*group_by).agg(F.collect_list(F.struct("_class", "_params")).alias("_model"))
+    joined = rows.join(models, list(group_by), "left") if group_by else rows.withColumn("_model", models.scalar())
+    values = F.array(*[F.col(f).cast("double") for f in features])
+
+    def score(c: Column) -> Column:
+        return F.aggregate(F.zip_with(c["_params"], values, _log_density), F.lit(prior), lambda total, d: total + d)
+
+    scores = F.transform("_model", lambda c: F.struct(c["_class"].alias("class"), score(c).alias("score")))
+    return joined.withColumn("_scores", scores).drop("_model")
+
+
 def nb_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], ids: Sequence[str], label: str = "label",
               group_by: Sequence[str] = (), n_classes: int | None = None) -> DataFrame:
     """(ids..., label, score) with score = log prior + sum of log normal densities.
 
-    The prior is uniform, log(1 / n_classes).  A zero or null variance gives a
-    null score for that class.
+    The prior is uniform, log(1 / n_classes).  A zero or null variance, or a
+    null feature value, gives a null score for that class.
+    """
+    prior = math.log(1.0 / n_classes) if n_classes else 0.0
+    scored = _with_scores(rows, model, features, label, group_by, prior)
+    return scored.select(*ids, F.inline("_scores").alias(label, "score"))
+
+
+def nb_predict(rows: DataFrame, model: DataFrame, features: Sequence[str], label: str = "label",
+               group_by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``prediction``: the class with the highest score, the lower class on ties.
+
+    Rows for which no class has a score get a null prediction.
     """
-    long = melt(rows, features, keep=[*ids, *group_by], value_type="double").withColumnRenamed("column", "feature")
-    m = model.withColumnRenamed(label, "_class")
-    joined = long.join(m, [*group_by, "feature"])
-    v = F.col("variance")
-    logpdf = F.when(v > 0, -0.5 * F.log(F.lit(2 * math.pi) * v) - (F.col("value") - F.col("mean")) ** 2 / (2 * v))
-    prior = math.log(1.0 / n_classes) if n_classes else None
-    per = joined.groupBy(*ids, "_class").agg(
-        F.sum(logpdf).alias("_s"), F.count(F.lit(1)).alias("_k"), F.count(logpdf).alias("_ok"))
-    score = F.when(F.col("_k") == F.col("_ok"), F.col("_s") + F.lit(prior if prior is not None else 0.0))
-    return per.select(*ids, F.col("_class").alias(label), score.alias("score"))
-
-
-def nb_predict(scores: DataFrame, ids: Sequence[str], label: str = "label") -> DataFrame:
-    """(ids..., prediction): the class with the highest score, the lower class on ties."""
-    best = F.max_by(F.col(label), F.struct(F.col("score"), -F.col(label)))
-    return scores.where(F.col("score").isNotNull()).groupBy(*ids).agg(best.alias("prediction"))
+    scored = _with_scores(rows, model, features, label, group_by, 0.0)
+    known = F.filter("_scores", lambda s: s["score"].isNotNull())
+    best = F.array_max(F.transform(known, lambda s: F.struct(s["score"].alias("score"), (-s["class"]).alias("minus"))))
+    return scored.withColumn("prediction", -best["minus"]).drop("_scores")

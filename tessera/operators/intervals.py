@@ -21,13 +21,18 @@ BUCKET = 2048
 
 
 def bucketed_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str = "sample_idx",
-                       start: str = "start_sample", stop: str = "stop_sample", bucket: int = BUCKET) -> DataFrame:
+                       start: str = "start_sample", stop: str = "stop_sample", bucket: int = BUCKET,
+                       bounds: DataFrame | None = None) -> DataFrame:
     """Intervals clipped to the positions present per key, one row per bucket they overlap.
 
+    ``bounds`` (keys, ``_lo``, ``_hi``) gives the first and last position of
+    each key where they are known; otherwise the points are read for them.
+
     Columns: ``_iv_<key>``..., ``_iv_start``, ``_iv_stop``, ``_b``.  Intervals
     with start after stop, or outside the positions present, produce no row.
     """
-    bounds = points.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+    if bounds is None:
+        bounds = points.groupBy(*keys).agg(F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
     clipped = intervals.select(*keys, start, stop).where(F.col(start) <= F.col(stop)).join(bounds, list(keys))
     clipped = clipped.withColumns({
         "_from": F.greatest(F.col(start), F.col("_lo")),
@@ -41,7 +46,7 @@ def bucketed_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str = "sample_idx",
                   start: str = "start_sample", stop: str = "stop_sample", how: str = "inner",
-                  bucket: int = BUCKET) -> DataFrame:
+                  bucket: int = BUCKET, bounds: DataFrame | None = None) -> DataFrame:
     """Points with start <= pos <= stop of an interval sharing their keys.
 
     ``inner``: one row per (point, matching interval), point columns only.
@@ -49,7 +54,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     ``matched`` column -- labelling in a single pass.  ``left_anti`` and
     ``left_semi``: points in no interval / in at least one.
     """
-    iv = bucketed_intervals(points, intervals, keys, pos, start, stop, bucket)
+    iv = bucketed_intervals(points, intervals, keys, pos, start, stop, bucket, bounds)
     p = points.withColumn("_b", F.floor(F.col(pos) / bucket))
     cond = p["_b"] == iv["_b"]
     for k in keys:

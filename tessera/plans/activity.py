@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.bayes import nb_fit, nb_predict, nb_scores
+from tessera.operators.bayes import nb_fit, nb_predict
 from tessera.operators.blocks import POSITION_BUCKET, block_features, feature_names
 from tessera.operators.evaluation import weighted_summary
 from tessera.operators.intervals import interval_join
@@ -16,6 +16,7 @@ from tessera.session import materialize, read_table, workspace
 from tessera.sources.emg import (
     CHANNELS,
     first_file_intervals,
+    first_recordings,
     label_intervals,
     recording_samples,
     with_label_keys,
@@ -28,6 +29,8 @@ SAMPLE_COLUMNS = ["subject", "utensil", "sample_idx", "ts", *CHANNELS]
 #: Seed of the negative-class draw and of the evaluation splits.
 SEED = 17
 N_COMPONENTS = 5
+#: Smallest variance of a block feature within a class in the evaluation.
+VARIANCE_FLOOR = 1e-9
 
 
 def _emg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +69,17 @@ def frames_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_intervals(_labels(spark, data_dir))
 
 
-def used_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(samples, intervals) of the first files, restricted to pairs that have both."""
-    samples = recording_samples(_emg(spark, data_dir)).select(*SAMPLE_COLUMNS)
-    intervals = first_file_intervals(_labels(spark, data_dir)).select(*KEYS, "start_sample", "stop_sample")
-    pairs_s = samples.select(*KEYS).distinct()
-    pairs_i = intervals.select(*KEYS).distinct()
-    both = pairs_s.join(pairs_i, KEYS)
-    return samples.join(both, KEYS, "left_semi"), intervals.join(both, KEYS, "left_semi")
+def used_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(samples, intervals, line bounds) of the first files, restricted to pairs that have both.
+
+    The intervals and the list of files are small and stored first, so the
+    samples are read once for the list and once for their rows.
+    """
+    emg = _emg(spark, data_dir)
+    intervals = materialize(first_file_intervals(_labels(spark, data_dir)).select(*KEYS, "start_sample", "stop_sample"))
+    recordings = materialize(first_recordings(emg).join(intervals, KEYS, "left_semi"))
+    bounds = recordings.select(*KEYS, F.col("first_line").alias("_lo"), F.col("last_line").alias("_hi"))
+    return recording_samples(emg, recordings).select(*SAMPLE_COLUMNS), intervals, bounds
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +87,16 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One left outer interval join yields both classes in a single pass.
     """
-    samples, intervals = used_inputs(spark, data_dir)
-    joined = interval_join(samples, intervals, KEYS, how="left")
+    samples, intervals, bounds = used_inputs(spark, data_dir)
+    joined = interval_join(samples, intervals, KEYS, how="left", bounds=bounds)
     return joined.withColumn("label", F.col("matched").cast("int")).drop("matched")
 
 
+def stored_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``labelled_rows`` stored once, for jobs that number, count or draw them and so read them repeatedly."""
+    return materialize(labelled_rows(spark, data_dir))
+
+
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every used sample labelled eating (1, once per matching interval) or not (0)."""
     return labelled_rows(spark, data_dir)
@@ -93,8 +104,8 @@ def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples in no eating interval of their subject and utensil: the negative class."""
-    samples, intervals = used_inputs(spark, data_dir)
-    return interval_join(samples, intervals, KEYS, how="left_anti")
+    samples, intervals, bounds = used_inputs(spark, data_dir)
+    return interval_join(samples, intervals, KEYS, how="left_anti", bounds=bounds)
 
 
 def subjects_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +123,8 @@ def samples_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows compare on ts and the eight channels (nulls equal) within each
     subject and utensil; sample_idx is not compared.
     """
-    samples, intervals = used_inputs(spark, data_dir)
-    copies = interval_join(samples, intervals, KEYS)
+    samples, intervals, bounds = used_inputs(spark, data_dir)
+    copies = interval_join(samples, intervals, KEYS, bounds=bounds)
     both = samples.unionByName(copies)
     groups = both.groupBy(*KEYS, "ts", *CHANNELS).agg(F.count(F.lit(1)).alias("_n"), F.min("sample_idx").alias("sample_idx"))
     return groups.where(F.col("_n") == 1).select(*SAMPLE_COLUMNS)
@@ -121,7 +132,7 @@ def samples_seen_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emg_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows per subject and class, and per class over all subjects (subject null)."""
-    per = labelled_rows(spark, data_dir).groupBy("subject", "label").agg(F.count(F.lit(1)).alias("n"))
+    per = materialize(labelled_rows(spark, data_dir).groupBy("subject", "label").agg(F.count(F.lit(1)).alias("n")))
     total = per.groupBy("label").agg(F.sum("n").alias("n")).select(F.lit(None).cast("int").alias("subject"), "label", "n")
     return per.unionByName(total)
 
@@ -135,7 +146,7 @@ def balance(labelled: DataFrame, seed: int = SEED) -> DataFrame:
 
 def balanced_samples(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """All eating rows plus as many randomly drawn non-eating rows: subject, utensil, sample_idx, label."""
-    return balance(labelled_rows(spark, data_dir), seed).select("subject", "utensil", "sample_idx", "label")
+    return balance(stored_labelled_rows(spark, data_dir), seed).select("subject", "utensil", "sample_idx", "label")
 
 
 def blocks_of(rows: DataFrame) -> DataFrame:
@@ -147,7 +158,7 @@ def blocks_of(rows: DataFrame) -> DataFrame:
 
 def emg_block_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five statistics of eight channels over blocks of 200 labelled samples."""
-    return blocks_of(labelled_rows(spark, data_dir))
+    return blocks_of(stored_labelled_rows(spark, data_dir))
 
 
 def _complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +197,7 @@ def emg_pca_scores(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS) ->
 
 def emg_feature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block feature per class, indexed by block order (subject, utensil, block)."""
-    blocks = emg_block_features(spark, data_dir)
+    blocks = materialize(emg_block_features(spark, data_dir))
     indexed = global_positions(blocks, [F.col("subject"), F.col("utensil"), F.col("block")],
                                [(F.col("subject"), True), (F.col("utensil"), True)], partition_by=["label"], name="idx")
     return melt(indexed, feature_names(), keep=["label", "idx"], value_type="double").select(
@@ -195,7 +206,7 @@ def emg_feature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_global_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive 0-based numbering of all labelled rows by label desc, subject, utensil, sample_idx."""
-    rows = labelled_rows(spark, data_dir)
+    rows = stored_labelled_rows(spark, data_dir)
     order = [F.col("label").desc(), F.col("subject"), F.col("utensil"), F.col("sample_idx")]
     buckets = [(F.col("label"), False), (F.col("subject"), True), (F.col("utensil"), True),
                (F.floor(F.col("sample_idx") / POSITION_BUCKET), True)]
@@ -263,26 +274,24 @@ def emg_subject_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED)
     blocks (all subjects in one grouped pass) and tests on its own test
     blocks; ``pooled`` fits one model on the pooled training blocks.  Rows:
     mode, subject (null for the mode overall), n_test, accuracy, precision,
-    recall, f1_score (support-weighted).
+    recall, f1_score (support-weighted).  A test block whose subject has no
+    model counts as wrong.
     """
-    blocks = _complete_blocks(spark, data_dir).withColumn(
-        "block_id", F.concat_ws(":", "subject", "utensil", "label", "block"))
+    blocks = _complete_blocks(spark, data_dir)
     feats = feature_names()
     out = []
     for mode, group in (("per_subject", ["subject"]), ("pooled", [])):
         tagged = _split_within(blocks, group, seed)
         train, test = tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
-        model = nb_fit(train, feats, group_by=group)
-        preds = nb_predict(nb_scores(test, model, feats, ["block_id", *group] if group else ["block_id"],
-                                     group_by=group, n_classes=2), ["block_id"])
-        scored = test.select("block_id", "subject", "label").join(preds, "block_id")
+        model = nb_fit(train, feats, group_by=group, variance_floor=VARIANCE_FLOOR)
+        scored = nb_predict(test, model, feats, group_by=group).select("subject", "label", "prediction")
         out.append(weighted_summary(scored).select(
             F.lit(mode).alias("mode"), F.lit(None).cast("int").alias("subject"), "accuracy", "precision", "recall",
             "f1_score", F.col("n").alias("n_test")))
         if group:
             for_subject = scored.groupBy("subject").agg(
                 F.count(F.lit(1)).alias("n_test"),
-                F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+                F.avg(F.col("label").eqNullSafe(F.col("prediction")).cast("double")).alias("accuracy"))
             out.append(for_subject.select(F.lit(mode).alias("mode"), "subject", "accuracy",
                                           F.lit(None).cast("double").alias("precision"),
                                           F.lit(None).cast("double").alias("recall"),
@@ -295,7 +304,7 @@ def emg_subject_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED)
 
 def eating_activity_features(spark: SparkSession, data_dir: str, seed: int = SEED, k: int = N_COMPONENTS) -> DataFrame:
     """Whole activity job: label, balance, 200-sample block features, standardise, project on k components."""
-    balanced = balance(labelled_rows(spark, data_dir), seed)
+    balanced = balance(stored_labelled_rows(spark, data_dir), seed)
     blocks = materialize(blocks_of(balanced).dropna(subset=feature_names()))
     return pca_scores(blocks, k)
 

@@ -45,15 +45,29 @@ def first_files(df: DataFrame, file_col: str) -> DataFrame:
     return keyed.join(firsts, file_col, "left_semi")
 
 
-def recording_samples(emg: DataFrame) -> DataFrame:
+def first_recordings(emg: DataFrame) -> DataFrame:
+    """The recording file whose name sorts first per (subject, utensil), with its first and last line number.
+
+    A small table: subject, utensil, recording_file, recording, first_line, last_line.
+    """
+    files = with_recording_keys(emg.groupBy("recording_file").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")))
+    first = F.min(F.struct("recording_file", "recording", "first_line", "last_line"))
+    return files.where(F.col("subject").isNotNull()).groupBy("subject", "utensil").agg(first.alias("_file")).select(
+        "subject", "utensil", "_file.*")
+
+
+def recording_samples(emg: DataFrame, recordings: DataFrame | None = None) -> DataFrame:
     """One row per line of the first recording per (subject, utensil).
 
+    ``recordings`` is a part of ``first_recordings`` if not all are wanted.
+    Lines of other files are left out before repeated lines are dropped.
     Columns: subject, utensil, recording, sample_idx (the line number), ts,
     emg1..emg8 (nulls kept).
     """
-    lines = with_recording_keys(emg.dropDuplicates(["recording_file", "line_no"]))
-    return first_files(lines, "recording_file").select(
-        "subject", "utensil", "recording", F.col("line_no").alias("sample_idx"), "ts", *CHANNELS)
+    files = first_recordings(emg) if recordings is None else recordings
+    lines = emg.join(files.drop("first_line", "last_line"), "recording_file").dropDuplicates(["recording_file", "line_no"])
+    return lines.select("subject", "utensil", "recording", F.col("line_no").alias("sample_idx"), "ts", *CHANNELS)
 
 
 def frames_to_samples(frame: Column, sample_rate: int = SAMPLE_RATE, frame_rate: int = FRAME_RATE) -> Column:

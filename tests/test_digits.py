@@ -27,11 +27,23 @@ def test_naive_bayes_small_case(spark):
     model = {r.label: r for r in nb_fit(train, ["x"]).collect()}
     assert (model[0].mean, model[0].variance, model[1].mean, model[1].variance) == (2.0, 2.0, 8.0, 7.0)
     rows = spark.createDataFrame([(1, 4.0), (2, 5.0)], "id int, x double")
-    pred = {r.id: r.prediction for r in nb_predict(nb_scores(rows, nb_fit(train, ["x"]), ["x"], ["id"], n_classes=2),
-                                                   ["id"]).collect()}
+    pred = {r.id: r.prediction for r in nb_predict(rows, nb_fit(train, ["x"]), ["x"]).collect()}
     assert pred == {1: 0, 2: 1}
 
 
+def test_naive_bayes_scores_rows_without_a_shuffle_of_them(spark):
+    train = spark.createDataFrame([(0, 1.0, 5.0), (0, 3.0, 5.0), (1, 5.0, 4.0), (1, 9.0, 6.0)], "label int, x double, y double")
+    rows = spark.createDataFrame([(1, 2.0, 5.0), (2, None, 5.0), (3, 8.0, 5.0)], "id int, x double, y double")
+    # y is constant in class 0: without a floor that class has no score.
+    plain = {(r.id, r.label): r.score for r in nb_scores(rows, nb_fit(train, ["x", "y"]), ["x", "y"], ["id"], n_classes=2).collect()}
+    assert plain[1, 0] is None and plain[2, 1] is None
+    by_hand = np.log(0.5) - 0.5 * np.log(2 * np.pi * 8) - 25 / 16 - 0.5 * np.log(2 * np.pi * 2)
+    assert plain[1, 1] == pytest.approx(by_hand)
+    floored = nb_predict(rows, nb_fit(train, ["x", "y"], variance_floor=1e-9), ["x", "y"])
+    assert {r.id: r.prediction for r in floored.collect()} == {1: 0, 2: None, 3: 0}
+    assert "Exchange" not in floored._jdf.queryExecution().executedPlan().toString().split("Subquery")[0]
+
+
 def test_network_gradients_match_finite_differences():
     spec = mlp.NetSpec(dims=(5, 4, 3), dropout=0.0)
     rng = np.random.default_rng(0)
@@ -74,3 +86,36 @@ def test_network_predictions_ignore_partitioning_and_beat_chance(spark, sf001):
         assert abs(sum(ra[k][1]) - 1) < 1e-9 and ra[k][0] == int(np.argmax(ra[k][1]))
     labelled = [r for r in a.collect() if r.label is not None]
     assert np.mean([r.label == r.prediction for r in labelled]) > 0.5
+
+
+@pytest.mark.parametrize("blocks", [[1], [2], [9], [8, 1], [3, 3, 3], [40, 1, 7], [0, 5]])
+def test_mini_batches_keep_every_row_and_leave_none_alone(blocks):
+    rows = iter(range(sum(blocks)))
+    stream = []
+    for n in blocks:
+        ids = np.array([next(rows) for _ in range(n)], dtype=np.int64)
+        stream.append((ids[:, None].astype(float), ids))
+    runs = [y for x, y in mlp.mini_batches(iter(stream), 8) if (x[:, 0] == y).all()]
+    assert np.concatenate(runs).tolist() == list(range(sum(blocks)))
+    assert all(2 <= len(y) <= 9 for y in runs) or sum(blocks) == 1
+
+
+def test_network_jobs_train_on_all_shards_and_reuse_stored_weights(spark, sf001, tmp_path):
+    history = dg.digit_mlp_training(spark, sf001, str(tmp_path / "net")).orderBy("epoch").collect()
+    n_train = dg._labelled_images(spark, sf001).where("split = 'train'").count()
+    assert dg.NET.shards == 4 and [r.n_rows for r in history] == [n_train] * dg.NET.epochs
+    assert history[-1].loss < history[0].loss / 5
+    model = str(tmp_path / "net" / "model")
+    quality = {r.split: r for r in dg.digit_cross_entropy(spark, sf001, model=model).collect()}
+    assert quality["train"].accuracy >= 0.9
+    scored = dg.digit_mlp_predict(spark, sf001, model=model).where("label is not null").collect()
+    assert np.mean([r.label == r.prediction for r in scored]) >= 0.9
+    by_hand = np.mean([-np.log(r.probabilities[r.label]) for r in scored if r.split == "test"])
+    assert quality["test"].cross_entropy == pytest.approx(by_hand)
+
+
+def test_network_without_rows_keeps_its_first_state(spark):
+    spec = mlp.NetSpec(dims=(2, 3, 2), epochs=2)
+    empty = spark.createDataFrame([], "image_id long, pixels array<int>, label int")
+    state, history = mlp.train(spark, empty, spec)
+    assert history == [] and np.array_equal(state, mlp.init_state(spec))
