@@ -7,7 +7,7 @@ rejected; no cast is attempted on text that failed the grammar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: One number of a geometry text: a signed decimal literal, NaN or Infinity.
@@ -45,6 +45,20 @@ def nth_number(parts: Column, i: int) -> Column:
     return F.get(parts, i).try_cast("double")
 
 
+def doubles(text: Column, strip: str = r"[\s()]") -> Column:
+    """All numbers of ``text`` as an array of doubles; null where a part is no number."""
+    return F.transform(numbers(text, strip), lambda part: part.try_cast("double"))
+
+
+def with_parsed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are computed once per row.
+
+    They come from a generator of one row.  Filters on them stay above it,
+    while a filter on ordinary computed columns repeats their expressions.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def number_group(text: Column, pattern: str, group: int) -> Column:
     """Number ``group`` (from 1) of ``text`` as a double when it matches ``pattern``, else null."""
     return F.when(text.rlike(pattern), nth_number(numbers(text), group - 1))

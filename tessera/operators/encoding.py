@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.profiling import melt
 
-#: Most distinct levels a column may have to be expanded into indicators.
-MAX_LEVELS = 10_000
-
 
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column and distinct non-null value: its 0-based sorted position and row count.
@@ -32,11 +29,11 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fit_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column (the fitted dictionary)."""
-    rows = (melt(df, cols).where(F.col("value").isNotNull()).select("column", "value").distinct()
-            .limit(MAX_LEVELS * max(1, len(cols)) + 1).collect())
-    if len(rows) > MAX_LEVELS * max(1, len(cols)):
-        raise ValueError("too many category levels to encode")
+    """Sorted distinct non-null values of each column (the fitted dictionary).
+
+    The list is as long as one row of indicators is wide.
+    """
+    rows = melt(df, cols).where(F.col("value").isNotNull()).select("column", "value").distinct().collect()
     levels: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         levels[r["column"]].append(r["value"])

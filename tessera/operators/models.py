@@ -1,10 +1,9 @@
 """Classifier fitting with MLlib on array features.
 
 MLlib draws bootstrap samples and split candidates per partition, so the
-training rows are first put in a canonical layout -- hash partitioned by
-the row key into a count fixed by the data size, sorted inside each
-partition -- which makes every seeded fit independent of how the input was
-partitioned.
+training rows are first put in a canonical layout -- a fixed number of hash
+partitions by the row key, sorted inside each -- which makes every seeded fit
+independent of how the input was partitioned and of its size.
 """
 
 from __future__ import annotations
@@ -19,30 +18,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows per partition of the canonical training layout.
-ROWS_PER_PARTITION = 500_000
+#: Partitions of the canonical training layout; seeded fits differ with it, so it is a setting, not a measure of the data.
+TRAIN_PARTITIONS = 4
 
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest", "linear_svm"]
 
 
-def canonical_layout(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    return df.repartition(parts, key).sortWithinPartitions(key)
+def canonical_layout(df: DataFrame, key: str, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def estimator(name: str, n_train: int, seed: int = 99, c: float = 1.0, max_bins: int = 256):
+def estimator(name: str, n_train: int, max_bins: int, seed: int = 99, c: float = 1.0):
     """The estimator of a model name, set to the usual library defaults it stands for.
 
     Penalties follow C * sum(loss) + 0.5 * ||w||^2, i.e. regParam = 1 / (C * n)
     against MLlib's mean loss.  Features are expected already standardised.
+    Trees try a threshold between any two neighbouring values when
+    ``max_bins`` is at least the number of distinct values of every feature.
     """
     reg = 1.0 / (c * max(n_train, 1))
     if name == "logistic_regression":
         return LogisticRegression(featuresCol="vec", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                                  standardization=False, maxIter=200, tol=1e-7)
+                                  standardization=False, maxIter=300, tol=1e-7)
     if name == "linear_svm":
-        # Hinge loss is not smooth, so the solver seldom meets a tight tolerance;
-        # the iteration cap bounds the number of Spark jobs.
+        # Hinge loss is not smooth: the solver seldom meets a tolerance and stops at this many iterations.
         return LinearSVC(featuresCol="vec", labelCol="label", regParam=reg, standardization=False,
                          maxIter=100, tol=1e-6)
     if name == "decision_tree":
@@ -59,9 +58,9 @@ def with_vector(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col(col)))
 
 
-def fit(name: str, train: DataFrame, n_train: int, seed: int = 99):
+def fit(name: str, train: DataFrame, n_train: int, max_bins: int, seed: int = 99):
     """Fit one named classifier on rows with ``vec`` and ``label``."""
-    return estimator(name, n_train, seed).fit(train)
+    return estimator(name, n_train, max_bins, seed).fit(train)
 
 
 def importances(name: str, model) -> list[float]:

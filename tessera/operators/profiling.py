@@ -138,15 +138,13 @@ def box_summary_approx(df: DataFrame, cols: Sequence[str], by: str, accuracy: in
     as large as the data.  Whiskers and outliers are exact for the returned
     quartiles: the small quartile table is joined back to the values.
     """
-    values = melt(df, cols, keep=[by], value_type="double").where(F.col("value").isNotNull())
+    groups = F.when(F.col(by).isNull(), F.array(F.lit(None).cast("string"))).otherwise(F.array(by, F.lit(None)))
+    values = melt(df, cols, keep=[by], value_type="double").where(F.col("value").isNotNull()).select(
+        "column", F.explode(groups).alias(by), "value", F.lit(1).alias("cnt"))
     q = F.percentile_approx(F.col("value"), [0.25, 0.5, 0.75], accuracy)
-    per_class = values.groupBy("column", by).agg(q.alias("_q"))
-    overall = values.groupBy("column").agg(q.alias("_q")).select("column", F.lit(None).cast("string").alias(by), "_q")
-    stats = per_class.unionByName(overall).select(
+    stats = values.groupBy("column", by).agg(q.alias("_q")).select(
         "column", by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    tagged = values.select("column", by, "value", F.lit(1).alias("cnt")).unionByName(
-        values.select("column", F.lit(None).cast("string").alias(by), "value", F.lit(1).alias("cnt")))
-    return _whiskers(tagged, stats, by, weight="cnt")
+    return _whiskers(values, F.broadcast(stats), by, weight="cnt")  # one row per column and class
 
 
 def _whiskers(freq: DataFrame, stats: DataFrame, by: str, weight: str) -> DataFrame:

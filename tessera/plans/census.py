@@ -208,6 +208,7 @@ class Prepared:
     train: DataFrame
     test: DataFrame
     n_train: int
+    max_bins: int
 
 
 def prepare(spark: SparkSession, data_dir: str, levels_from: str = "all", seed: int = SPLIT_SEED) -> Prepared:
@@ -226,14 +227,15 @@ def prepare(spark: SparkSession, data_dir: str, levels_from: str = "all", seed:
     scaler = fit_scaler(encoded.where(F.col("split") == "train"))
     scaled = M.with_vector(encoded.withColumn("features", scaler.transform()))
     n_train = n - (TEST_SHARE_TENTHS * n + 9) // 10
-    train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id", n_train).persist()
+    train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id").persist()
     test = scaled.where(F.col("split") == "test")
-    return Prepared(enc, scaler, train, test, n_train)
+    distinct = train_rows.agg(*[F.count_distinct(c) for c in NUMERIC]).first()
+    return Prepared(enc, scaler, train, test, n_train, max(2, *distinct) + 1)
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prep = prepare(spark, data_dir)
-    model = M.fit(name, prep.train, prep.n_train)
+    model = M.fit(name, prep.train, prep.n_train, prep.max_bins)
     prep.train.unpersist()
     return M.predict(model, prep.test, ("person_id", "label"))
 
@@ -259,7 +261,7 @@ def census_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_all(prep: Prepared) -> dict:
-    return {name: M.fit(name, prep.train, prep.n_train) for name in M.MODEL_NAMES}
+    return {name: M.fit(name, prep.train, prep.n_train, prep.max_bins) for name in M.MODEL_NAMES}
 
 
 def importance_table(spark: SparkSession, prep: Prepared, fitted: dict) -> DataFrame:

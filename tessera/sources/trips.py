@@ -5,41 +5,35 @@ two finite numbers and its pickup time is written exactly
 ``yyyy-MM-dd HH:mm:ss``.  The first rule a row fails names its reason, so a
 quarantine can be audited.
 
-Each text is tested once against its full grammar; the numbers are then
-read with one replacement and one split.  Filters for usable rows are
-written on the raw columns, so the optimizer never has to inline a parsed
-column into a filter and evaluate the parse twice.
+Each text is tested once against its full grammar, and its numbers and
+time are read once, whatever filters and columns build on them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import (
     PAREN_POINT,
+    doubles,
     is_blank,
     is_finite,
     is_trip_time,
-    nth_number,
-    numbers,
     trip_time_value,
+    with_parsed,
 )
 
 #: Validation reasons in the order they are checked; the first that applies wins.
 REASONS = ["point_missing", "point_malformed", "point_not_finite", "time_missing", "time_malformed", "valid"]
 
 
-def _point_columns(point: Column) -> dict[str, Column]:
-    parts = numbers(point)
-    return {"_pm": point.rlike(PAREN_POINT), "_px": nth_number(parts, 0), "_py": nth_number(parts, 1)}
-
-
 def parse_trips(trips: DataFrame) -> DataFrame:
     """All trip columns plus pickup_ts, pickup_x, pickup_y (null unless valid) and reason."""
     point, time = F.col("pickup_point"), F.col("pickup_time")
-    staged = trips.withColumns({**_point_columns(point), "_tok": is_trip_time(time)})
-    finite = is_finite(F.col("_px")) & is_finite(F.col("_py"))
+    staged = with_parsed(trips, _pm=point.rlike(PAREN_POINT), _xy=doubles(point), _tok=is_trip_time(time))
+    x, y = F.get("_xy", 0), F.get("_xy", 1)
+    finite = is_finite(x) & is_finite(y)
     reason = (
         F.when(is_blank(point), "point_missing")
         .when(~F.col("_pm"), "point_malformed")
@@ -51,46 +45,29 @@ def parse_trips(trips: DataFrame) -> DataFrame:
     ok = F.col("_pm") & finite & F.col("_tok")
     return staged.withColumns({
         "pickup_ts": F.when(ok, trip_time_value(time)),
-        "pickup_x": F.when(ok, F.col("_px")),
-        "pickup_y": F.when(ok, F.col("_py")),
+        "pickup_x": F.when(ok, x),
+        "pickup_y": F.when(ok, y),
         "reason": reason,
-    }).drop("_pm", "_px", "_py", "_tok")
-
-
-def usable_trip() -> Column:
-    """True exactly for rows with reason ``valid``, written on the raw columns.
-
-    Filtering on this, rather than on a computed reason column, keeps the
-    optimizer from inlining the whole parse into the filter.
-    """
-    point, time = F.col("pickup_point"), F.col("pickup_time")
-    parts = numbers(point)
-    return (point.rlike(PAREN_POINT) & is_trip_time(time)
-            & is_finite(nth_number(parts, 0)) & is_finite(nth_number(parts, 1)))
+    }).drop("_pm", "_xy", "_tok")
 
 
 def rejected_trips(trips: DataFrame) -> DataFrame:
     """The raw rows that fail validation, with the reason of the first rule they fail."""
-    return parse_trips(trips.where(~F.coalesce(usable_trip(), F.lit(False)))).drop(
-        "pickup_ts", "pickup_x", "pickup_y")
+    return parse_trips(trips).where(F.col("reason") != "valid").drop("pickup_ts", "pickup_x", "pickup_y")
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
     """Trip rows that pass every rule, with typed pickup columns (repeats kept)."""
     point, time = F.col("pickup_point"), F.col("pickup_time")
     gated = trips.where(point.rlike(PAREN_POINT) & is_trip_time(time))
-    parts = numbers(point)
-    typed = gated.withColumns({
-        "pickup_ts": trip_time_value(time),
-        "pickup_x": nth_number(parts, 0),
-        "pickup_y": nth_number(parts, 1),
-    })
+    typed = with_parsed(gated, pickup_ts=trip_time_value(time), _xy=doubles(point)).withColumns({
+        "pickup_x": F.get("_xy", 0), "pickup_y": F.get("_xy", 1)}).drop("_xy")
     return typed.where(is_finite(F.col("pickup_x")) & is_finite(F.col("pickup_y")))
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
     """(x, y) of every trip whose pickup point parses, time ignored; repeats kept."""
     point = F.col("pickup_point")
-    parts = numbers(point)
-    pts = trips.where(point.rlike(PAREN_POINT)).select(nth_number(parts, 0).alias("x"), nth_number(parts, 1).alias("y"))
+    parsed = with_parsed(trips.where(point.rlike(PAREN_POINT)), _xy=doubles(point))
+    pts = parsed.select(F.get("_xy", 0).alias("x"), F.get("_xy", 1).alias("y"))
     return pts.where(is_finite(F.col("x")) & is_finite(F.col("y")))
