@@ -10,6 +10,7 @@ and the answer.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,9 @@ BLOCK_ITEMS = 64
 #: Text of the items that one index holds, at most; more items make more indexes, used one after the other.
 INDEX_CHARS = 32 << 20
 
+#: Postings that one step of scoring meets, about.
+STEP_POSTINGS = 1 << 22
+
 K1, B = 1.2, 0.75
 
 
@@ -51,6 +55,13 @@ class Postings(NamedTuple):
         keys, inverse = np.unique(np.repeat(passages, sizes) * count + self.owners[at], return_inverse=True)
         return keys // count, keys % count, np.bincount(inverse, self.weights[at], len(keys))
 
+    def slices(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[slice]:
+        """Slices of the pairs, sorted by passage, that keep passages whole and meet about STEP_POSTINGS each."""
+        met = np.cumsum(self.starts[terms + 1] - self.starts[terms])
+        begins = np.flatnonzero(np.diff(passages, prepend=-1))
+        cuts = begins[np.flatnonzero(np.diff(met[begins] // STEP_POSTINGS, prepend=-1))].tolist()
+        return map(slice, cuts, [*cuts[1:], len(passages)])
+
 
 def postings(terms: np.ndarray, owners: np.ndarray, weights: np.ndarray, size: int) -> Postings:
     """Postings by term; of equal (term, owner) pairs the largest weight stays."""
@@ -117,6 +128,12 @@ class Index:
         rare = ~self.common[terms]
         passage, block, bound = self.by_block.scores(passages[rare], terms[rare], self.blocks)
         alive = np.unique(passage[bound + self.block_rest[block] >= threshold])
+        if (self.block_rest >= threshold).any():  # common terms alone may be enough: bound the passages by all their terms
+            reached = [alive]
+            for part in self.by_block.slices(passages, terms):
+                passage, _, bound = self.by_block.scores(passages[part], terms[part], self.blocks)
+                reached.append(passage[bound >= threshold])
+            alive = np.unique(np.concatenate(reached))
         chosen = np.isin(passages, alive)
         passage, item, score = self.by_item.scores(passages[chosen], terms[chosen], self.count)
         best: dict[tuple[int, int], float] = {}
@@ -170,7 +187,11 @@ def _search(rows: list, id_col: str, min_score: float, min_overlap: float):
     """The function that looks for these items in batches of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Index([r.text for r in rows]) if rows else None
+        holders: dict[str, list] = defaultdict(list)  # equal items are one entry of the index
+        for r in rows:
+            holders[r.text].append(r.item_id)
+        index = Index(list(holders)) if rows else None
+        ids = list(holders.values())
         for batch in batches:
             out = []
             for start, _, data, offsets in text_steps(batch.column(1)) if index else ():
@@ -180,7 +201,7 @@ def _search(rows: list, id_col: str, min_score: float, min_overlap: float):
                 for row, item, score in index.retrieve(words, at, min_score):
                     shares = index.overlaps(item, words[at[row] : at[row + 1]])
                     if min(shares) >= min_overlap:
-                        out.append((batch.column(0)[start + row].as_py(), rows[item].item_id, score, *shares))
+                        out += [(batch.column(0)[start + row].as_py(), item_id, score, *shares) for item_id in ids[item]]
             kinds = [batch.schema.field(0).type, pa.array([r.item_id for r in rows]).type if rows else pa.int64(), *[pa.float64()] * 3]
             names = [id_col, "item_id", "score", "question_overlap", "answer_overlap"]
             columns = zip(*out, strict=True) if out else [[]] * 5

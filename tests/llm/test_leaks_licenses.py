@@ -34,6 +34,15 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert find_leaks(table, bench.limit(0)).count() == find_leaks(table.limit(0), bench).count() == 0
 
 
+def test_items_of_common_terms_only_are_found(spark):
+    text = "which river runs through the old town? the farris brook"
+    docs = spark.createDataFrame([(1, "so " + text + " indeed"), (2, "an old town")], "doc_id long, text string")
+    for texts in ([text] * 3, [text, text + "!", text.upper()], [text] * 40 + [f"what is word{i}? it is term{i}" for i in range(80)]):
+        bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+        equal = {(1, i) for i, x in enumerate(texts) if x.lower().startswith(text)}
+        assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == equal
+
+
 def test_licence_notices_and_their_places(spark):
     draw = random.Random(9)
     docs = [(-1, None), (-2, ""), (-3, "license"), (-4, "under the the MIT of")]
