@@ -9,6 +9,8 @@ owners look like live credentials.  All of it is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,23 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 
-#: Random-looking: 24 or more characters with a digit, a capital and a small letter early on.
-RANDOM = r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]{0,20}[0-9])(?=[a-z0-9+_-]{0,20}[A-Z])(?=[A-Z0-9+_-]{0,20}[a-z])[A-Za-z0-9+_-]{24,}"
+#: Random-looking: 24 or more characters, among them a digit, a capital and a small letter; base64 may end in =.
+RANDOM = (
+    r"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])(?=[a-z0-9+_-]*+[A-Z])(?=[A-Z0-9+_-]*+[a-z])"
+    r"[A-Za-z0-9+_-]{24,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+)
+
+#: The same with slashes inside, as base64 has them; not behind // or a dot nor before one, where URLs and files are named.
+SLASHED = (
+    r"(?<![A-Za-z0-9+/_.~-])(?!//)(?=[A-Za-z0-9+_-]*+/)(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+    r"[A-Za-z0-9+/_-]{24,}+(?![.][A-Za-z0-9])(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+)
+
+#: Where the kind of character changes as it seldom does in the words of a path.
+CHANGE = r"[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])"
+
+#: Characters for each such change, at most, in a random string: they average 2.4, in paths of words 6 and more.
+CHANGE_EVERY = 5
 
 MIN_ASSIGNED = 8
 
@@ -32,8 +49,10 @@ EXAMPLE_OWNERS = 5
 _SPAN = "struct<start:int,kind:int,stop:int,value:bigint>"
 
 
-def spans(text: Column, pattern: str, kind: int, value_group: int = 0, shortest: int = 1) -> Column:
-    """Leftmost non-overlapping matches as structs (start, kind, stop, hash of the value).
+def spans(
+    text: Column, pattern: str, kind: int, value_group: int = 0, wanted: Callable[[Column], Column] = lambda value: F.lit(True)
+) -> Column:
+    """Leftmost non-overlapping matches with a wanted value as structs (start, kind, stop, hash of the value).
 
     Starts count characters.  They follow from the lengths of the matches and
     of the stretches between them.
@@ -49,17 +68,32 @@ def spans(text: Column, pattern: str, kind: int, value_group: int = 0, shortest:
         start = state["at"] + F.length(piece["gap"])
         stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), F.xxhash64(piece["value"]).alias("value"))
-        keep = F.length(piece["value"]) >= shortest
-        return F.struct(stop.alias("at"), F.when(keep, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+        return F.struct(stop.alias("at"), F.when(piece["value"].isNotNull() & wanted(piece["value"]), F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
 
     none = F.array().cast(f"array<{_SPAN}>")
     return F.when(text.rlike(pattern), F.aggregate(pieces, empty, step, lambda state: state["found"])).otherwise(none)
 
 
+def overlaps(span: Column, others: Column) -> Column:
+    """Whether a span shares characters with one of the others."""
+    return F.exists(others, lambda x: (x["start"] < span["stop"]) & (span["start"] < x["stop"]))
+
+
+def no_path(value: Column) -> Column:
+    """Whether a string with slashes is too irregular for a path made of words."""
+    return F.regexp_count(value, F.lit(CHANGE)) * CHANGE_EVERY >= F.length(value)
+
+
 def scan(text: Column) -> Column:
-    """All base spans and further candidates of a text, by start and then kind."""
-    base = F.concat(spans(text, ASSIGN, 0, 2, MIN_ASSIGNED), spans(text, ACCESS, 1), spans(text, HEX, 2))
-    return F.array_sort(F.concat(base, spans(text, RANDOM, 3)))
+    """All base spans and further candidates of a text, by start and then kind.
+
+    Where a string with slashes looks like a path, its parts are candidates.
+    """
+    base = F.concat(spans(text, ASSIGN, 0, 2, lambda value: F.length(value) >= MIN_ASSIGNED), spans(text, ACCESS, 1), spans(text, HEX, 2))
+    random = F.struct(spans(text, SLASHED, 3, wanted=no_path).alias("whole"), spans(text, RANDOM, 3).alias("parts"))
+    # A transform over one element computes both lists once.
+    added = F.transform(F.array(random), lambda x: F.concat(x["whole"], F.filter(x["parts"], lambda s: ~overlaps(s, x["whole"]))))
+    return F.array_sort(F.concat(base, F.flatten(added)))
 
 
 def listed(found: Column) -> Column:
@@ -102,7 +136,7 @@ def find_secrets(
         F.array_sort(F.collect_list("span")).alias("few")
     )
     base = F.filter("found", lambda s: s["kind"] < 3)
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
+    apart = lambda s: ~overlaps(s, F.col("base"))
     return (
         scanned.join(live, "row", "left")
         .withColumns({"base": base, "few": F.coalesce("few", F.array().cast(f"array<{_SPAN}>"))})
