@@ -114,9 +114,13 @@ def find_secrets(
 
     Returns the id column, ``text_hash``, ``base`` (spans of the three
     patterns), ``added`` (random-looking strings of few owners that overlap no
-    base span) and ``live`` (spans of both whose value has fewer than
-    ``example_owners`` distinct owners).  A null text counts as empty, a null
-    owner as one owner of its own.  Ids may be null or repeat.
+    base span), ``live`` (spans of both whose value has fewer than
+    ``example_owners`` distinct owners) and ``repositories``: about how many
+    hold the most copied string of few owners here, 0 without any.  Only owners
+    decide, as a real key may lie in all repositories of its owner; the
+    repositories tell such strings from those kept in one place.  A null text
+    counts as empty, a null owner as one owner of its own.  Ids may be null or
+    repeat.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     scanned = materialize(
@@ -133,7 +137,7 @@ def find_secrets(
     held = each.groupBy("value", "owner").agg(F.approx_count_distinct("repository").alias("repositories"))
     owners = held.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     live = each.join(owners.where(F.col("owners") < example_owners), "value").groupBy("row").agg(
-        F.array_sort(F.collect_list("span")).alias("few")
+        F.array_sort(F.collect_list("span")).alias("few"), F.max("repositories").alias("repositories")
     )
     base = F.filter("found", lambda s: s["kind"] < 3)
     apart = lambda s: ~overlaps(s, F.col("base"))
@@ -141,7 +145,14 @@ def find_secrets(
         scanned.join(live, "row", "left")
         .withColumns({"base": base, "few": F.coalesce("few", F.array().cast(f"array<{_SPAN}>"))})
         .withColumn("added", F.filter("few", lambda s: (s["kind"] == 3) & apart(s)))
-        .select(id_col, "text_hash", "base", "added", F.filter("few", lambda s: (s["kind"] < 3) | apart(s)).alias("live"))
+        .select(
+            id_col,
+            "text_hash",
+            "base",
+            "added",
+            F.filter("few", lambda s: (s["kind"] < 3) | apart(s)).alias("live"),
+            F.coalesce("repositories", F.lit(0)).cast("long").alias("repositories"),
+        )
     )
 
 
@@ -176,4 +187,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("base", "added"))).alias("spans"),
         F.size("live").cast("long").alias("n_live"),
+        F.col("repositories").alias("n_repositories"),
     )
