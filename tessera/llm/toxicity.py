@@ -50,6 +50,10 @@ _EDGES = "\"'.,;:!?()[]{}<>*_-#%&/\\…»«"
 _TRIPLE = re.compile(r"(.)\1\1")
 _DOUBLE = re.compile(r"(.)\1+")
 _DISGUISE = re.compile("[" + re.escape("".join(STANDS_FOR)) + "._*-]")
+_RUN = re.compile(r"(.)\1*", re.S)
+
+#: What separates words within a string: any mark, or only those that stand for no letter.
+_BETWEEN = re.compile(r"[^\w']+|_+"), re.compile(r"(?:(?![" + re.escape("".join(STANDS_FOR)) + r"'])[\W_])+")
 
 #: A feature counts in a document if it has this share of the support of the best one there.
 RIVAL = 0.4
@@ -100,12 +104,12 @@ def restore(word: str, letters: np.ndarray) -> str:
     Each run of one character may stand for one or two letters, and for any
     letter that it resembles.
     """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for run in re.finditer(r"(.)\1*", word, re.S):
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # by last letters: score, path as (path before, letters)
+    for run in _RUN.finditer(word):
         char, length = run[1], len(run[0])
         options = [(char, 0.0)] if char not in STANDS_FOR else [(c, SWAP_COST) for c in STANDS_FOR[char]]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
+        step: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, path) in best.items():
             for letter, cost in options:
                 code = LETTERS.find(letter) if letter.isascii() else 0
                 x, y, total = a, b, score + cost
@@ -116,9 +120,14 @@ def restore(word: str, letters: np.ndarray) -> str:
                     x, y = y, max(code, 0)
                     found = total + REPEAT_COST * (length - copies > 0)
                     if found > step.get((x, y), (-np.inf,))[0]:
-                        step[x, y] = found, text + letter * copies
+                        step[x, y] = found, (path, letter * copies)
         best = step
-    return max((score + letters[a, b, 0], text) for (a, b), (score, text) in best.items())[1]
+    path = max(((score + letters[a, b, 0], path) for (a, b), (score, path) in best.items()), key=lambda x: x[0])[1]
+    text = []
+    while path:
+        path, piece = path
+        text.append(piece)
+    return "".join(reversed(text))
 
 
 def features(word: str) -> Iterator[str]:
@@ -135,26 +144,36 @@ class Scorer:
     def __init__(self, model: WordScores):
         self.model = model
         self.known: dict[str, float] = {}
+        self.longest = max(map(len, model.features), default=1)
 
     def plain(self, word: str) -> float:
         return max(self.model.features.get(f, 0.0) for f in features(word))
 
     def score_string(self, raw: str) -> float:
-        """Score of one string between blanks, as written and restored."""
+        """Score of one string between blanks: as a whole and by the parts between its marks, as written and restored."""
         word = raw.strip(_EDGES)
         found = max(map(self.plain, re.split(r"[^\w']+", word)), default=0.0)
-        disguised = _DISGUISE.search(raw) and any(map(str.isalpha, raw)) and len(word) < 40
-        if disguised or _TRIPLE.search(word) or self.model.features.get(_DOUBLE.sub(r"\1", word) + " ", 0) > found:
-            for x in {word, raw.rstrip(".,;:?") if disguised else word}:
-                found = max(found, self.plain(restore(_SEPARATORS.sub("", x)[:40], self.model.letters)))
-        return found
+        parts = {part for between in _BETWEEN for part in between.split(raw)} - {"", raw, word}
+        return max(found, self.restored(raw, found), *(self.restored(part, found) for part in parts))
+
+    def restored(self, raw: str, found: float) -> float:
+        """Score of the plain spelling of a string that looks disguised, or may beat ``found``; else 0."""
+        word = raw.strip(_EDGES)
+        disguised = _DISGUISE.search(raw) and any(map(str.isalpha, raw))
+        if not (disguised or _TRIPLE.search(word) or self.model.features.get(_DOUBLE.sub(r"\1", word) + " ", 0) > found):
+            return 0.0
+        spellings = {_SEPARATORS.sub("", x) for x in (word, raw.rstrip(".,;:?") if disguised else word)}
+        return max(self.plain(restore(x, self.model.letters)) for x in spellings)
 
     def score(self, text: str) -> float:
         text = text.lower()
         strings = set(text.split())
         for found in _SPACED.finditer(text):  # a short word before may have joined the letters
             joined = _SEPARATORS.sub("", found[0])
-            strings.update(joined[k:] for k in range(max(1, len(joined) - 3)))
+            runs = [run for run in _RUN.finditer(joined) if run.start() < max(1, len(joined) - 3)]
+            # Each run gives a letter or more, so behind ``longest`` runs no learnt word can end.
+            ends = [run.start() for run in runs[self.longest :]] + [len(joined)] * self.longest
+            strings.update(joined[run.start() : end] for run, end in zip(runs, ends, strict=False))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known, best = self.known, self.model.rest

@@ -28,13 +28,15 @@ def corpus():
 def test_held_out_texts_and_disguises(spark):
     rows = corpus()
     odd = [(None, None), (2000, ""), (2001, "so a numbskull"), (2002, "so a n u m b s k u l l"), (2003, "so a numb5ku11"), (2004, "BLOOOOCKHEAD!!"), (2005, "call 0800 12 13"), (2006, "d.u.n.d.e.r.p.a.t.e")]
+    joined = ["hey,numb5ku11", "you/numb5ku11", "a-b10ckhead", "hey!b10ckhead", "d" + "u" * 60 + "nderpate", "so,it,goes,on,and,on,with,many,more,words,numb5ku11"]
+    odd += [(2100 + i, text) for i, text in enumerate(joined)]
     docs = spark.createDataFrame([r[:2] for r in rows] + odd, "doc_id long, text string").repartition(4)
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
     found = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
     held_out = [r for r in rows if found[r[0]].held_out]
     assert 150 < len(held_out) < 300
     assert np.mean([found[i].predicted == toxic for i, _, toxic in held_out]) > 0.99
-    assert {i: found[i].predicted for i, _ in odd} == {None: 0, 2000: 0, 2001: 1, 2002: 1, 2003: 1, 2004: 1, 2005: 0, 2006: 1}
+    assert {i: found[i].predicted for i, _ in odd} == {None: 0, 2000: 0, 2001: 1, 2002: 1, 2003: 1, 2004: 1, 2005: 0, 2006: 1} | {2100 + i: 1 for i in range(len(joined))}
     assert all(0 <= r.score <= 1 for r in found.values())
     assert toxicity.score_toxicity(docs.limit(0), labels.limit(0)).count() == 0
 
