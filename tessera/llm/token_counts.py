@@ -17,6 +17,7 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate, islice
+from unicodedata import combining
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,6 +55,8 @@ class PrefixCounter:
         #: The same merges for a word that goes on: nothing marks its last character.
         self.open_word = BPE(self.vocab, [tuple(pair) for pair in model["merges"]])
         self.reserved = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Splits a text so that every second part is a reserved string; nothing else matches without any.
+        self.reserved_parts = re.compile("(" + ("|".join(map(re.escape, self.reserved)) or r"(?!)") + ")")
         self.known: dict[str, int] = {}
         self.follows = lru_cache(maxsize=1 << 18)(self._follows)
 
@@ -104,17 +107,44 @@ class PrefixCounter:
             tokens.append(found[1])
         return finished
 
-    def inside(self, stretch: str) -> list[int] | None:
+    def units(self, text: str) -> list[str]:
+        """The shortest parts of a text that are normalised each on their own."""
+        normalize = lru_cache(maxsize=None)(self.tokenizer.normalizer.normalize_str)
+        if list(map(normalize, text)) == list(normalize(text)):
+            return list(text)
+        found: list[str] = []
+        for char in text:
+            last = found[-1][-3:] if found else ""  # a Hangul syllable has three parts, other pairs join directly
+            if last and (combining(char) or normalize(last + char) != normalize(last) + normalize(char)):
+                found[-1] += char
+            else:
+                found.append(char)
+        return found
+
+    def inside(self, stretch: str) -> list[int | None]:
         """Token counts of stretch[:0], stretch[:1], ..., stretch.
 
-        None where a part of the stretch has no count of its own: it holds a
-        reserved string, or normalising joins or splits its characters.
+        None behind characters that can't be cut there: within a reserved
+        string, or where normalising joins a character with the next.
         """
-        normal = self.tokenizer.normalizer.normalize_str(stretch)
-        if any(x in stretch for x in self.reserved) or [self.tokenizer.normalizer.normalize_str(x) for x in stretch] != list(normal):
-            return None
+        counts: list[int | None] = [0]
+        for k, part in enumerate(self.reserved_parts.split(stretch)):
+            before = counts[-1]
+            if k % 2:
+                counts += [None] * (len(part) - 1) + [before + 1]
+                continue
+            units = self.units(part)
+            sizes = [len(self.tokenizer.normalizer.normalize_str(x)) for x in units]
+            table = self.normal_prefixes(self.tokenizer.normalizer.normalize_str(part))
+            for unit, end in zip(units, accumulate(sizes), strict=True):
+                counts += [None] * (len(unit) - 1) + [before + table[end]]
+        return counts
+
+    def normal_prefixes(self, normal: str) -> list[int]:
+        """Token counts of all prefixes of a normalised text without reserved strings."""
         counts = [0]
         for word, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            counts += [counts[-1]] * (start + 1 - len(counts))  # white space has no tokens
             before = counts[start]
             if word[0] == "'" and end - start > 1:  # a contraction; cut short, it is an apostrophe and letters
                 found = [len(self.tokenizer.encode(normal[start:k], add_special_tokens=False)) for k in range(start + 1, end + 1)]
@@ -123,7 +153,7 @@ class PrefixCounter:
                 table = self.word_prefixes(word)
                 found = [table[k] for k in sizes]
             counts += [before + n for n in found]
-        return counts
+        return counts + [counts[-1]] * (len(normal) + 1 - len(counts))
 
     def fitting(self, text: str, stretches: Sequence[str], counts: Sequence[int], limit: int) -> int:
         """Length of the longest prefix with at most ``limit`` tokens that reaches
@@ -132,8 +162,7 @@ class PrefixCounter:
             return len(text)
         at = bisect_right(counts, limit) - 1
         start = next(islice(_STRETCH.finditer(text), at, None)).start()
-        inside = self.inside(stretches[at]) or [0]
-        return start + max(k for k, n in enumerate(inside) if counts[at] + n <= limit)
+        return start + max(k for k, n in enumerate(self.inside(stretches[at])) if n is not None and counts[at] + n <= limit)
 
 
 @lru_cache(maxsize=2)

@@ -39,6 +39,20 @@ def test_every_prefix_count_is_exact():
     for word in words:
         expected = [len(counter.tokenizer.encode(word[:k], add_special_tokens=False)) for k in range(len(word) + 1)]
         assert counter.inside(word) == expected, word
+    odd = ["\u3000\u3000中文字符，中文\u3000\u3000字符", "cafe\u0301s re\u0301sume\u0301".replace(" ", "\xa0"), "ab<|endoftext|>cde", "\u1112\u1161\u11ab\u1100\u1173\u11afab", "İstanbul\u2003\u2003they'll"]
+    for text in odd:
+        expected = [len(counter.tokenizer.encode(text[:k], add_special_tokens=False)) for k in range(len(text) + 1)]
+        found = counter.inside(text)
+        assert len(found) == len(expected) and sum(n is None for n in found) <= 12, text
+        assert all(n in (None, m) for n, m in zip(found, expected)), text
+
+
+def test_texts_without_ascii_blanks_are_cut_at_the_limit():
+    counter = token_counts.load_counter(os.path.join(FOLDER, token_counts.TOKENIZER_FILE))
+    for text in ("\u3000\u3000" + "中文字符，" * 50, "cafe\u0301，" * 50, "<|endoftext|>" + "中文，" * 50):
+        fits = counter.fitting(text, *counter.table(text), 40)
+        count = lambda k: len(counter.tokenizer.encode(text[:k], add_special_tokens=False))
+        assert count(fits) <= 40 < count(fits + 2)
 
 
 def test_bytes_survive_encoding_and_ids_match_the_library(spark):
