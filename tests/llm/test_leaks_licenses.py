@@ -3,7 +3,7 @@
 import random
 
 from tessera.llm.leaks import find_leaks, without_leaks
-from tessera.llm.licenses import NOTICES, find_licenses
+from tessera.llm.licenses import HEADERS, NOTICES, find_licenses, templates
 
 
 def words(draw, n):
@@ -57,3 +57,21 @@ def test_licence_notices_and_their_places(spark):
         assert text[found[i].start : found[i].end].decode() == notice.rstrip(".")
     assert found[100].license == "GPL-3.0" and changed[found[100].start :].startswith("this work")
     assert set(found) == {*range(len(NOTICES)), 100}
+
+
+def test_whole_and_edited_licence_texts(spark):
+    draw = random.Random(11)
+    known, docs = templates(), []
+    for i, (_, text) in enumerate(known):
+        docs.append((i, " ".join(words(draw, 60)) + "\n" + text + "\n" + " ".join(words(draw, 60))))
+        if i >= len(NOTICES) + len(HEADERS):  # one word in twelve changed and a paragraph added
+            edited = [w if j % 12 else "changed" for j, w in enumerate(text.split())]
+            edited[len(edited) // 2 : len(edited) // 2] = words(draw, 40)
+            docs.append((1000 + i, " ".join(edited)))
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, known[i % 1000][0]) for i, _ in docs if i < 1000] + [(i, known[i % 1000][0]) for i, _ in docs if i >= 1000]
+    assert all(r.coverage == 1 if r.doc_id < 1000 else 0.8 <= r.coverage < 1 for r in found)
+    places = {r.doc_id: (r.start, r.end) for r in found}
+    for i, (_, text) in enumerate(known):
+        start, end = places[i]
+        assert abs(end - start - len(text.strip().encode())) < 20
