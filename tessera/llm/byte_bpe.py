@@ -32,6 +32,10 @@ PART_CHARS = 1 << 16
 #: Text bytes after which a batch of results goes back to Spark.
 FLUSH_BYTES = 4 << 20
 
+#: White space in such long runs makes one piece, but is too much for the library's pattern search.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{%d,}" % LONG_SPACE)
+
 #: No piece runs from a visible character into white space, so a cut between them is safe.
 _SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \n])")
 
@@ -55,7 +59,15 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """The ids of one text."""
-    found = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(text)]
+    found, start = [], 0
+    encode = lambda stretch: [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(stretch)]
+    for space in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+        # The last character stays with what follows, as in the split pattern.
+        end = space.end() if space.end() == len(text) else space.end() - 1
+        found += encode(text[start : space.start()])
+        found.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        start = end
+    found += encode(text[start:] if start else text)
     return found[0] if len(found) == 1 else np.concatenate(found)
 
 

@@ -77,6 +77,18 @@ def test_cuts_do_not_change_tokens():
         assert [i for x in pieces for i in encoding.encode_ordinary(x)] == encoding.encode_ordinary(text)
 
 
+def test_very_long_white_space(spark):
+    path = os.path.join(FOLDER, byte_bpe.RANK_FILE)
+    encoding = byte_bpe.load_encoding(path)
+    for space in (" ", "\t", "\n \xa0"):
+        for before, after in (("", ""), ("a!", "b c"), ("", "'s  1"), ("x \x1c", "\x1f"), ("word  " * 20_000, "\u3000")):
+            text = before + space * byte_bpe.LONG_SPACE + after + space * byte_bpe.LONG_SPACE
+            assert byte_bpe.encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+    texts = ["a" + " " * 3_000_000 + "b", "\t" * 3_000_000]
+    rows = byte_bpe.encode_decode(spark.createDataFrame([(t, 1) for t in texts], "text string, doc_id int"), path).collect()
+    assert sorted(bytes(r.decoded).decode() for r in rows) == sorted(texts)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode_decode(docs, os.path.join(FOLDER, byte_bpe.RANK_FILE)).count() == 0
