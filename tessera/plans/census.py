@@ -211,18 +211,18 @@ class Prepared:
     max_bins: int
 
 
-def prepare(spark: SparkSession, data_dir: str, levels_from: str = "all", seed: int = SPLIT_SEED) -> Prepared:
+def prepare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> Prepared:
     """Clean, split, encode and scale the census rows for model fitting.
 
-    Levels come from all model rows (``all``) or training rows only
-    (``train``); the scaler is always fitted on training rows.  Training
-    rows are laid out canonically and cached for the iterative fits.
+    Levels come from all model rows, also those that only test rows hold; the
+    scaler is fitted on training rows.  Training rows are laid out canonically
+    and cached for the iterative fits.
     """
     rows = model_rows(_census(spark, data_dir))
     n = rows.count()
     split = split_rows(rows, n, seed)
     train_rows = split.where(F.col("split") == "train")
-    enc = fit_one_hot(train_rows if levels_from == "train" else rows, NUMERIC, CATEGORICAL)
+    enc = fit_one_hot(rows, NUMERIC, CATEGORICAL)
     encoded = split.select("person_id", "split", enc.features().alias("features"), income_label().alias("label"))
     scaler = fit_scaler(encoded.where(F.col("split") == "train"))
     scaled = M.with_vector(encoded.withColumn("features", scaler.transform()))
@@ -297,10 +297,10 @@ def census_classification_report(spark: SparkSession, data_dir: str) -> DataFram
 def census_income_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whole census job: four classifiers compared on the test rows.
 
-    Encoding levels and scaling are fitted on training rows only; the fitted
-    models are saved below the output folder.
+    Scaling is fitted on training rows only; the fitted models are saved below
+    the output folder.
     """
-    prep = prepare(spark, data_dir, levels_from="train")
+    prep = prepare(spark, data_dir)
     fitted = fit_all(prep)
     out = output or workspace(spark, "census_income_models")
     parts = []

@@ -11,6 +11,8 @@ time are read once, whatever filters and columns build on them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +67,9 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     return typed.where(is_finite(F.col("pickup_x")) & is_finite(F.col("pickup_y")))
 
 
-def pickup_points(trips: DataFrame) -> DataFrame:
-    """(x, y) of every trip whose pickup point parses, time ignored; repeats kept."""
+def pickup_points(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(keep..., x, y) of every trip whose pickup point parses, time ignored; repeats kept."""
     point = F.col("pickup_point")
     parsed = with_parsed(trips.where(point.rlike(PAREN_POINT)), _xy=doubles(point))
-    pts = parsed.select(F.get("_xy", 0).alias("x"), F.get("_xy", 1).alias("y"))
+    pts = parsed.select(*keep, F.get("_xy", 0).alias("x"), F.get("_xy", 1).alias("y"))
     return pts.where(is_finite(F.col("x")) & is_finite(F.col("y")))

@@ -65,12 +65,26 @@ def test_standardized_features_have_zero_mean_unit_deviation(spark, sf001):
     assert one_hot.shape == mat.shape and set(np.unique(one_hot[:, 6:])) <= {0.0, 1.0}
 
 
+def test_levels_that_only_test_rows_hold_are_encoded(spark, sf001, tmp_path):
+    from tessera.plans import census as cs
+
+    people = spark.read.parquet(f"{sf001}/census.parquet")
+    split = cs.census_train_test_split(spark, sf001)
+    one = split.where("split = 'test'").orderBy("person_id").first().person_id
+    rare = F.when(F.col("person_id") == one, "Only-In-Test").otherwise(F.col("native_country"))
+    people.withColumn("native_country", rare).write.parquet(str(tmp_path / "census.parquet"))
+    prep = cs.prepare(spark, str(tmp_path))
+    prep.train.unpersist()
+    assert sum("Only-In-Test" in name for name in prep.encoder.names) == 1
+    assert len(prep.test.first().features) == len(prep.encoder.names)
+
+
 def test_tree_importances_are_normalised(spark, sf001):
     from tessera.operators import models as M
     from tessera.plans import census as cs
 
     prep = cs.prepare(spark, sf001)
-    tree = M.fit("decision_tree", prep.train, prep.n_train)
+    tree = M.fit("decision_tree", prep.train, prep.n_train, prep.max_bins)
     imp = M.importances("decision_tree", tree)
     prep.train.unpersist()
     assert len(imp) == len(prep.encoder.names) and abs(sum(imp) - 1.0) < 1e-9 and min(imp) >= 0.0

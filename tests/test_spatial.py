@@ -4,6 +4,7 @@ from tessera.operators.spatial import distance_filter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tessera.operators.nearest import nearest_sites
 from tessera.operators.spatial import distance_join, range_join
 from tessera.plans import spatial as sp
 from tessera.plans import hotspots as hs
@@ -11,14 +12,14 @@ from tessera.plans import hotspots as hs
 
 @pytest.mark.parametrize("name", [
     "places_ingest", "zones_ingest", "range_query_places", "distance_query_places", "range_join_zone_places",
-    "distance_join_places", "zone_place_counts", "pickups_near_places", "hot_zone_analysis",
+    "distance_join_places", "zone_place_counts", "pickups_near_places", "nearest_place_per_pickup", "hot_zone_analysis",
     "hot_zones_all_zones", "spatial_query_batch",
 ])
 def test_spatial_jobs_match_reference_sql(spark, sf001, name):
     assert_same(getattr(sp, name)(spark, sf001), getattr(sp, name.upper() + "_SQL"), sf001)
 
 
-@pytest.mark.parametrize("name", ["hot_zone_analysis", "zone_place_counts", "distance_join_places"])
+@pytest.mark.parametrize("name", ["hot_zone_analysis", "zone_place_counts", "distance_join_places", "nearest_place_per_pickup"])
 def test_spatial_jobs_on_odd_rows(spark, odd, name):
     assert_same(getattr(sp, name)(spark, odd), getattr(sp, name.upper() + "_SQL"), odd)
 
@@ -52,6 +53,23 @@ def test_range_join_with_mixed_box_sizes_equals_all_pairs(spark):
     assert got == want
 
 
+def test_nearest_sites_equal_all_pairs(spark):
+    import math
+    import random
+
+    rnd = random.Random(5)
+    cluster = lambda: (rnd.choice([-74, 0, 300]) + rnd.gauss(0, 10 ** rnd.uniform(-5, 0)), rnd.gauss(0, 0.1))
+    sites = [(i, *cluster()) for i in range(900)] + [(1000 + i, 1.5, 2.5) for i in range(50)] + [(7, 1.5, 3.5), (3, -1e7, 4.0)]
+    points = [cluster() for _ in range(300)] + [(0.0, 0.0), (1.5, 3.0), (1e9, -1e9), (-500.0, 77.0), (1.5, 2.5)] * 2
+    found = nearest_sites(spark.createDataFrame(points, "x double, y double"), spark.createDataFrame(sites, "sid int, x double, y double"), "sid")
+    rows = {(r.x, r.y): (r.distance, r.sid) for r in found.collect()}
+    assert len(rows) == len(set(points)) == found.count()
+    for x, y in points:
+        distance, sid = min((math.sqrt((x - a) ** 2 + (y - b) ** 2), i) for i, a, b in sites)
+        assert math.isclose(rows[x, y][0], distance, rel_tol=1e-12) and (rows[x, y][1] == sid or distance > 1e6)
+    assert nearest_sites(found, found.limit(0), "sid").count() == 0
+
+
 def test_hotspot_entry_run_writes_numbered_outputs(spark, sf001):
     res = {r.task: r for r in hs.hotspot_entry_run(spark, sf001).collect()}
     assert res["hotcellanalysis"].rows == 50
