@@ -53,6 +53,18 @@ def test_census_file(spark, sf0001, tmp_path):
     assert [(r.age, r.workclass, r.fnlwgt, r.income) for r in kept] == [(39, "State-gov", 77516, "<=50K")]
 
 
+def test_quoted_fields_come_back_as_written(spark, tmp_path):
+    # Odd texts made up for the test, some with line breaks inside quotes.
+    texts = [" a;b ", 'say "no"', "two\nlines", "x\r\ny", "\ttab", "back\\slash", '"', "plain"]
+    quoted = ['"' + t.replace('"', '""') + '"' if set(t) & set(';"\r\n') else t for t in texts]
+    row = "{};2009-01-04 02:52:00;;;1.5;(1,2);;;;{};;;;;;-3.25\n"
+    for name, some in (("broken", quoted[:4]), ("whole", quoted[4:])):
+        (tmp_path / name).write_bytes("".join(row.format(q, q) for q in some).encode())
+    found = text.read_trips(spark, str(tmp_path)).collect()
+    assert sorted(r.vendor_id for r in found) == sorted(r.payment_type for r in found) == sorted(texts)
+    assert {(r.total_amount, r.trip_distance, r.pickup_point, r.dropoff_point) for r in found} == {(-3.25, 1.5, "(1,2)", None)}
+
+
 def test_emg_folders(spark, sf0001, tmp_path):
     recording = tmp_path / "sensor" / "user09" / "fork"
     labels = tmp_path / "truth" / "user09" / "fork"
