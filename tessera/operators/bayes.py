@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.profiling import melt
+from tessera.session import materialize
 
 
 def nb_fit(train: DataFrame, features: Sequence[str], label: str = "label", group_by: Sequence[str] = (),
@@ -34,13 +35,33 @@ def nb_fit(train: DataFrame, features: Sequence[str], label: str = "label", grou
     ).withColumnRenamed("column", "feature")
 
 
+def nb_fit_without_own(train: DataFrame, features: Sequence[str], group: str, n_groups: int, label: str = "label",
+                       variance_floor: float = 1e-3) -> DataFrame:
+    """For each group from 0 to ``n_groups`` - 1 a model of all other groups, from one pass over the rows.
+
+    Counts, sums and sums of squares of a group are taken from those of all
+    rows.  Returns (group, label, feature, mean, variance, n); no variance is
+    below the floor.  Classes that only the group itself has are left out.
+    """
+    value = F.col("value")
+    sums = materialize(melt(train, features, keep=[group, label], value_type="double").groupBy(group, label, "column").agg(
+        F.count("value").alias("n"), F.sum("value").alias("s"), F.sum(value * value).alias("ss")))
+    totals = sums.groupBy(label, "column").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "s", "ss")])
+    every = totals.withColumn(group, F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    others = every.join(sums, [group, label, "column"], "left").select(
+        group, label, F.col("column").alias("feature"), *[(F.col(f"all_{c}") - F.coalesce(c, F.lit(0))).alias(c) for c in ("n", "s", "ss")])
+    mean = F.col("s") / F.col("n")
+    variance = F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(variance_floor))
+    return others.where("n > 0").select(group, label, "feature", mean.alias("mean"), variance.alias("variance"), "n")
+
+
 def _log_density(param: Column, x: Column) -> Column:
     v = param["variance"]
     return F.when(v > 0, -0.5 * F.log(F.lit(2 * math.pi) * v) - (x - param["mean"]) ** 2 / (2 * v))
 
 
 def _with_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], label: str, group_by: Sequence[str],
-                 prior: float) -> DataFrame:
+                 prior: float, skip_nulls: bool = False) -> DataFrame:
     """Add ``_scores``: an array of (class, score); null for groups without a model."""
     params = [F.max(F.when(F.col("feature") == f, F.struct("mean", "variance"))) for f in features]
     classes = model.groupBy(*group_by, F.col(label).alias("_class")).agg(F.array(*params).alias("_params"))
@@ -49,7 +70,9 @@ def _with_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], lab
     values = F.array(*[F.col(f).cast("double") for f in features])
 
     def score(c: Column) -> Column:
-        return F.aggregate(F.zip_with(c["_params"], values, _log_density), F.lit(prior), lambda total, d: total + d)
+        densities = F.zip_with(c["_params"], values, _log_density)
+        known = F.filter(densities, lambda d: d.isNotNull()) if skip_nulls else densities
+        return F.aggregate(known, F.lit(prior), lambda total, d: total + d)
 
     scores = F.transform("_model", lambda c: F.struct(c["_class"].alias("class"), score(c).alias("score")))
     return joined.withColumn("_scores", scores).drop("_model")
@@ -68,12 +91,13 @@ def nb_scores(rows: DataFrame, model: DataFrame, features: Sequence[str], ids: S
 
 
 def nb_predict(rows: DataFrame, model: DataFrame, features: Sequence[str], label: str = "label",
-               group_by: Sequence[str] = ()) -> DataFrame:
+               group_by: Sequence[str] = (), skip_nulls: bool = False) -> DataFrame:
     """``rows`` with ``prediction``: the class with the highest score, the lower class on ties.
 
-    Rows for which no class has a score get a null prediction.
+    Rows for which no class has a score get a null prediction.  With
+    ``skip_nulls`` the known features of a row decide alone.
     """
-    scored = _with_scores(rows, model, features, label, group_by, 0.0)
+    scored = _with_scores(rows, model, features, label, group_by, 0.0, skip_nulls)
     known = F.filter("_scores", lambda s: s["score"].isNotNull())
     best = F.array_max(F.transform(known, lambda s: F.struct(s["score"].alias("score"), (-s["class"]).alias("minus"))))
     return scored.withColumn("prediction", -best["minus"]).drop("_scores")

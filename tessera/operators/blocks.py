@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import global_positions
@@ -30,9 +30,10 @@ def block_numbers(rows: DataFrame, keys: Sequence[str], pos: str, size: int = 20
 
 
 def block_features(rows: DataFrame, keys: Sequence[str], channels: Sequence[str], pos: str, ts: str,
-                   size: int = 200) -> DataFrame:
+                   size: int = 200, more: Sequence[Column] = ()) -> DataFrame:
     """Per (keys, block): max, mean, sample std, rms and spectral variance of each channel,
-    named ``<stat>_<i>`` for the i-th channel, and ``timestamp`` = mean ts rounded half to even."""
+    named ``<stat>_<i>`` for the i-th channel, ``timestamp`` = mean ts rounded half to even,
+    and the aggregates of ``more``."""
     numbered = block_numbers(rows, keys, pos, size)
     aggs = []
     for stat in STATS:
@@ -47,7 +48,7 @@ def block_features(rows: DataFrame, keys: Sequence[str], channels: Sequence[str]
             }[stat]
             aggs.append(expr.alias(f"{stat}_{i}"))
     aggs.append(F.bround(F.avg(F.col(ts)), 0).cast("bigint").alias("timestamp"))
-    return numbered.groupBy(*keys, "block").agg(*aggs)
+    return numbered.groupBy(*keys, "block").agg(*aggs, *more)
 
 
 def feature_names(n_channels: int = 8) -> list[str]:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Positions per bucket of the interval join.
@@ -44,6 +44,16 @@ def bucketed_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[s
                          F.col(stop).alias("_iv_stop"), "_b")
 
 
+def merged_intervals(intervals: DataFrame, keys: Sequence[str], start: str = "start_sample", stop: str = "stop_sample") -> DataFrame:
+    """The union of the intervals of each key as intervals that do not touch; start after stop covers nothing."""
+    order = Window.partitionBy(*keys).orderBy(start, stop)
+    reach = F.max(stop).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((F.col(start) > reach + 1).cast("int"), F.lit(1))
+    marked = intervals.where(F.col(start) <= F.col(stop)).withColumn("_opens", opens)
+    part = F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.withColumn("_part", part).groupBy(*keys, "_part").agg(F.min(start).alias(start), F.max(stop).alias(stop)).drop("_part")
+
+
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos: str = "sample_idx",
                   start: str = "start_sample", stop: str = "stop_sample", how: str = "inner",
                   bucket: int = BUCKET, bounds: DataFrame | None = None) -> DataFrame:

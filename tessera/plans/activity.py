@@ -69,32 +69,36 @@ def frames_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_intervals(_labels(spark, data_dir))
 
 
-def used_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+#: Tables of recordings and of gesture labels that a job reads.
+TABLES = ("emg_samples", "gesture_intervals")
+
+
+def used_inputs(spark: SparkSession, data_dir: str, tables: tuple[str, str] = TABLES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(samples, intervals, line bounds) of the first files, restricted to pairs that have both.
 
     The intervals and the list of files are small and stored first, so the
     samples are read once for the list and once for their rows.
     """
-    emg = _emg(spark, data_dir)
-    intervals = materialize(first_file_intervals(_labels(spark, data_dir)).select(*KEYS, "start_sample", "stop_sample"))
+    emg, labels = (read_table(spark, data_dir, table) for table in tables)
+    intervals = materialize(first_file_intervals(labels).select(*KEYS, "start_sample", "stop_sample"))
     recordings = materialize(first_recordings(emg).join(intervals, KEYS, "left_semi"))
     bounds = recordings.select(*KEYS, F.col("first_line").alias("_lo"), F.col("last_line").alias("_hi"))
     return recording_samples(emg, recordings).select(*SAMPLE_COLUMNS), intervals, bounds
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str, tables: tuple[str, str] = TABLES) -> DataFrame:
     """Label 1 once per (sample, matching interval); label 0 for samples in no interval.
 
     One left outer interval join yields both classes in a single pass.
     """
-    samples, intervals, bounds = used_inputs(spark, data_dir)
+    samples, intervals, bounds = used_inputs(spark, data_dir, tables)
     joined = interval_join(samples, intervals, KEYS, how="left", bounds=bounds)
     return joined.withColumn("label", F.col("matched").cast("int")).drop("matched")
 
 
-def stored_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_labelled_rows(spark: SparkSession, data_dir: str, tables: tuple[str, str] = TABLES) -> DataFrame:
     """``labelled_rows`` stored once, for jobs that number, count or draw them and so read them repeatedly."""
-    return materialize(labelled_rows(spark, data_dir))
+    return materialize(labelled_rows(spark, data_dir, tables))
 
 
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +160,9 @@ def blocks_of(rows: DataFrame) -> DataFrame:
     return feats.select("subject", "utensil", "label", "block", *feature_names(), "timestamp")
 
 
-def emg_block_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def emg_block_features(spark: SparkSession, data_dir: str, tables: tuple[str, str] = TABLES) -> DataFrame:
     """Five statistics of eight channels over blocks of 200 labelled samples."""
-    return blocks_of(stored_labelled_rows(spark, data_dir))
+    return blocks_of(stored_labelled_rows(spark, data_dir, tables))
 
 
 def _complete_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
