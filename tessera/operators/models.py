@@ -1,26 +1,30 @@
-"""Classifier fitting with MLlib on array features.
+"""Classifiers on array features: linear ones of our own, trees of MLlib.
 
-MLlib draws bootstrap samples and split candidates per partition, so the
-training rows are first put in a canonical layout -- a fixed number of hash
-partitions by the row key, sorted inside each -- which makes every seeded fit
-independent of how the input was partitioned and of its size.
+The linear models reach their optimum with any number of partitions.  MLlib's trees draw
+bootstrap samples and split candidates per partition, so the training rows are
+first put in a canonical layout -- a fixed number of hash partitions by the row
+key, sorted inside each -- which makes every seeded fit independent of how the
+input was partitioned and of its size.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
-    LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.linear import LinearModel, fit_linear
+
 #: Partitions of the canonical training layout; seeded fits differ with it, so it is a setting, not a measure of the data.
 TRAIN_PARTITIONS = 4
 
+#: Loss of each linear model.
+LINEAR = {"logistic_regression": "logistic", "linear_svm": "hinge"}
+
 MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest", "linear_svm"]
 
 
@@ -28,22 +32,12 @@ def canonical_layout(df: DataFrame, key: str, partitions: int = TRAIN_PARTITIONS
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def estimator(name: str, n_train: int, max_bins: int, seed: int = 99, c: float = 1.0):
-    """The estimator of a model name, set to the usual library defaults it stands for.
+def tree_estimator(name: str, max_bins: int, seed: int = 99):
+    """The estimator of a tree model, set to the usual library defaults it stands for.
 
-    Penalties follow C * sum(loss) + 0.5 * ||w||^2, i.e. regParam = 1 / (C * n)
-    against MLlib's mean loss.  Features are expected already standardised.
     Trees try a threshold between any two neighbouring values when
     ``max_bins`` is at least the number of distinct values of every feature.
     """
-    reg = 1.0 / (c * max(n_train, 1))
-    if name == "logistic_regression":
-        return LogisticRegression(featuresCol="vec", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                                  standardization=False, maxIter=300, tol=1e-7)
-    if name == "linear_svm":
-        # Hinge loss is not smooth: the solver seldom meets a tolerance and stops at this many iterations.
-        return LinearSVC(featuresCol="vec", labelCol="label", regParam=reg, standardization=False,
-                         maxIter=100, tol=1e-6)
     if name == "decision_tree":
         return DecisionTreeClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=4,
                                       maxBins=max_bins, seed=seed)
@@ -58,17 +52,34 @@ def with_vector(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col(col)))
 
 
-def fit(name: str, train: DataFrame, n_train: int, max_bins: int, seed: int = 99):
-    """Fit one named classifier on rows with ``vec`` and ``label``."""
-    return estimator(name, n_train, max_bins, seed).fit(train)
+def fit(name: str, train: DataFrame, max_bins: int, seed: int = 99):
+    """Fit one named classifier on rows with standardised ``features``, the same as ``vec``, and ``label``.
+
+    Linear models have C = 1: they minimise sum(loss) + ||w||^2 / 2.
+    """
+    if name in LINEAR:
+        row = train.select(F.size("features")).first()
+        return fit_linear(train, row[0] if row else 0, LINEAR[name])
+    return tree_estimator(name, max_bins, seed).fit(train)
 
 
 def importances(name: str, model) -> list[float]:
     """Signed weights of linear models, normalised impurity importances of trees."""
-    if name in ("logistic_regression", "linear_svm"):
-        return [float(v) for v in model.coefficients.toArray()]
+    if name in LINEAR:
+        return list(model.weights)
     return [float(v) for v in model.featureImportances.toArray()]
 
 
+def save(spark: SparkSession, model, path: str) -> None:
+    """Write a fitted model; a linear one becomes a table of one row."""
+    if isinstance(model, LinearModel):
+        row = (list(model.weights), model.intercept, model.gap)
+        spark.createDataFrame([row], "weights array<double>, intercept double, gap double").write.mode("overwrite").parquet(path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def predict(model, df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    if isinstance(model, LinearModel):
+        return df.select(*keep, (model.score() > 0).cast("int").alias("prediction"))
     return model.transform(df).select(*keep, F.col("prediction").cast("int").alias("prediction"))

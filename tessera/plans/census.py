@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import models as M
 from tessera.operators.encoding import OneHot, Scaler, category_dictionary, code_column, fit_levels, fit_one_hot, fit_scaler
 from tessera.operators.evaluation import classification_report, weighted_summary
+from tessera.operators.linear import fit_linear
 from tessera.operators.ordering import seeded_positions
 from tessera.operators.profiling import (
     binned_counts,
@@ -29,9 +30,12 @@ from tessera.sources.census import (
     NUMERIC,
     POSITIVE_INCOME,
     STRINGS,
+    UNKNOWN,
+    UNKNOWN_CHECKED,
     clean_census,
     income_label,
     model_rows,
+    strip_census,
 )
 from tessera.sources.sinks import write_table
 
@@ -207,7 +211,6 @@ class Prepared:
     scaler: Scaler
     train: DataFrame
     test: DataFrame
-    n_train: int
     max_bins: int
 
 
@@ -226,16 +229,15 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> Prepa
     encoded = split.select("person_id", "split", enc.features().alias("features"), income_label().alias("label"))
     scaler = fit_scaler(encoded.where(F.col("split") == "train"))
     scaled = M.with_vector(encoded.withColumn("features", scaler.transform()))
-    n_train = n - (TEST_SHARE_TENTHS * n + 9) // 10
     train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id").persist()
     test = scaled.where(F.col("split") == "test")
     distinct = train_rows.agg(*[F.count_distinct(c) for c in NUMERIC]).first()
-    return Prepared(enc, scaler, train, test, n_train, max(2, *distinct) + 1)
+    return Prepared(enc, scaler, train, test, max(2, *distinct) + 1)
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prep = prepare(spark, data_dir)
-    model = M.fit(name, prep.train, prep.n_train, prep.max_bins)
+    model = M.fit(name, prep.train, prep.max_bins)
     prep.train.unpersist()
     return M.predict(model, prep.test, ("person_id", "label"))
 
@@ -260,8 +262,36 @@ def census_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_predictions(spark, data_dir, "linear_svm")
 
 
+def income_prediction_all_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income class and its probability for every person on file, also those with unknown values.
+
+    A logistic regression learns from all cleaned rows.  An unknown value, or
+    one that no such row has, sets no indicator of its column; unknown weekly
+    hours count as the mean.  Columns: person_id, in_training, label,
+    probability of more than 50K, prediction.
+    """
+    rows = model_rows(_census(spark, data_dir))
+    encoder = fit_one_hot(rows, NUMERIC, CATEGORICAL)
+    size = len(encoder.names)
+    encoded = _encode(rows, encoder)
+    scaler = fit_scaler(encoded)
+    if not scaler.means:  # no row to learn from
+        scaler = Scaler((0.0,) * size, (0.0,) * size)
+    train = encoded.withColumn("features", scaler.transform()).persist()
+    model = fit_linear(train, size)
+    train.unpersist()
+    known = F.col("hours_per_week").isNotNull()
+    for column in UNKNOWN_CHECKED:
+        known &= F.col(column) != UNKNOWN
+    hours = F.coalesce(F.col("hours_per_week").cast("double"), F.lit(scaler.means[NUMERIC.index("hours_per_week")]))
+    people = strip_census(_census(spark, data_dir)).withColumn("in_training", known).withColumn("hours_per_week", hours)
+    features = people.select("person_id", "in_training", income_label().alias("label"), encoder.features().alias("features"))
+    scored = features.withColumn("features", scaler.transform()).withColumn("probability", model.probability())
+    return scored.select("person_id", "in_training", "label", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"))
+
+
 def fit_all(prep: Prepared) -> dict:
-    return {name: M.fit(name, prep.train, prep.n_train, prep.max_bins) for name in M.MODEL_NAMES}
+    return {name: M.fit(name, prep.train, prep.max_bins) for name in M.MODEL_NAMES}
 
 
 def importance_table(spark: SparkSession, prep: Prepared, fitted: dict) -> DataFrame:
@@ -305,7 +335,7 @@ def census_income_models(spark: SparkSession, data_dir: str, output: str | None
     out = output or workspace(spark, "census_income_models")
     parts = []
     for name, model in fitted.items():
-        model.write().overwrite().save(f"{out}/models/{name}")
+        M.save(spark, model, f"{out}/models/{name}")
         preds = M.predict(model, prep.test, ("person_id", "label"))
         parts.append(weighted_summary(preds).select(F.lit(name).alias("model"), "accuracy", "precision", "recall",
                                                     "f1_score"))

@@ -1,9 +1,11 @@
 """The census classifiers and the tables made from them."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import models as M
+from tessera.operators.linear import MAX_GAP, fit_linear
 from tessera.plans import activity, census as cs
 
 
@@ -11,7 +13,7 @@ def test_tree_thresholds_are_exact(spark):
     # 600 distinct values; the classes part between two neighbours, which 256 bins would miss.
     rows = spark.range(600).select(F.array(F.col("id").cast("double")).alias("features"), (F.col("id") > 136).cast("int").alias("label"), "id")
     train = M.with_vector(M.canonical_layout(rows, "id"))
-    tree = M.fit("decision_tree", train, 600, max_bins=601)
+    tree = M.fit("decision_tree", train, max_bins=601)
     assert tree.depth == 1
     assert M.predict(tree, train, ("label",)).where("label != prediction").count() == 0
 
@@ -42,6 +44,40 @@ def test_importances_rank_and_compare(spark, sf001, monkeypatch, tmp_path):
     assert all(0.5 < r.accuracy <= 1 and r.recall == pytest.approx(r.accuracy) for r in compared.values())
 
 
+@pytest.mark.parametrize("loss", ["logistic", "hinge"])
+def test_linear_models_reach_the_optimum(spark, loss):
+    draw = np.random.default_rng(11)
+    x = draw.normal(size=(400, 5))
+    y = (x @ [2, -1, 0.5, 0, 0] + draw.normal(size=400) > 0.4).astype(int)
+    rows = spark.createDataFrame([(r.tolist(), int(v)) for r, v in zip(x, y)], "features array<double>, label int").cache()
+    sign = 2 * y - 1
+
+    def objective(w, b):
+        margin = sign * (x @ w + b)
+        losses = np.logaddexp(0, -margin) if loss == "logistic" else np.maximum(0, 1 - margin)
+        return losses.sum() + w @ w / 2
+
+    fitted = [fit_linear(rows.repartition(n), 5, loss) for n in (1, 7)]
+    w, b = np.array(fitted[0].weights), fitted[0].intercept
+    assert fitted[0].gap <= MAX_GAP[loss]
+    assert np.allclose(w, fitted[1].weights, atol=1e-6)
+    best = objective(w, b) * (1 - fitted[0].gap - 1e-12)
+    for _ in range(300):  # no point nearby or further away is below the proven bound
+        scale = 10 ** draw.uniform(-4, 0)
+        assert objective(w + scale * draw.normal(size=5), b + scale * draw.normal()) >= best
+
+
+def test_every_person_gets_a_probability(spark, sf001):
+    found = cs.income_prediction_all_persons(spark, sf001).cache()
+    people = spark.read.parquet(f"{sf001}/census.parquet")
+    assert found.count() == found.select("person_id").distinct().count() == people.count()
+    assert found.where("in_training").count() == cs.census_one_hot(spark, sf001).count() < people.count()
+    # At the optimum of the intercept the mean probability of the trained rows is their share above 50K.
+    means = found.where("in_training").agg(F.avg("probability"), F.avg("label")).first()
+    assert means[0] == pytest.approx(means[1], abs=1e-6)
+    assert found.where("probability is null or prediction != (probability > 0.5)::int").count() == 0
+
+
 def test_report_counts_every_test_person(spark, sf001):
     report = {r.entry: r for r in cs.census_classification_report(spark, sf001).collect()}
     n = cs.census_train_test_split(spark, sf001).where("split = 'test'").count()

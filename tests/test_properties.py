@@ -84,7 +84,7 @@ def test_tree_importances_are_normalised(spark, sf001):
     from tessera.plans import census as cs
 
     prep = cs.prepare(spark, sf001)
-    tree = M.fit("decision_tree", prep.train, prep.n_train, prep.max_bins)
+    tree = M.fit("decision_tree", prep.train, prep.max_bins)
     imp = M.importances("decision_tree", tree)
     prep.train.unpersist()
     assert len(imp) == len(prep.encoder.names) and abs(sum(imp) - 1.0) < 1e-9 and min(imp) >= 0.0
