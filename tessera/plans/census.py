@@ -23,7 +23,7 @@ from tessera.operators.profiling import (
     segment_shares,
     value_counts,
 )
-from tessera.session import read_table, workspace
+from tessera.session import materialize, read_table, workspace
 from tessera.sources.census import (
     CATEGORICAL,
     COLUMNS,
@@ -166,6 +166,43 @@ def marketing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "people_below")
 
 
+#: Personal factors of the search for combinations, in the order in which they are named.
+FACTORS = ["age_group", "workclass", "education", "marital_status", "occupation", "relationship", "race", "sex", "native_country"]
+
+
+def income_factors(spark: SparkSession, data_dir: str, least_percent: int = 1) -> DataFrame:
+    """Combinations of factors that go with an income of at most 50K, each factor adding something.
+
+    A combination counts if ``least_percent`` of all persons have it and its
+    share of small incomes is above that of everyone and of every combination
+    with some of its factors.  Columns: factors, n_factors, persons,
+    below_50k, share_below, lift.
+    """
+    people = clean_census(_census(spark, data_dir)).withColumn("age_group", F.when(F.col("age") < 34, "under 34").otherwise("34 and over"))
+    small = F.col("income") == "<=50K"
+    # Equal people are counted first; each kind then adds to all its combinations.
+    kinds = materialize(people.groupBy(*FACTORS).agg(F.count("*").alias("persons"), F.count_if(small).alias("below_50k")))
+    total = kinds.agg(F.sum("persons").alias("persons"), F.sum("below_50k").alias("below_50k")).first()
+    if not total.persons:
+        total = {"persons": 1, "below_50k": 0}
+    named = F.array(*[F.concat(F.lit(f"{f}="), F.col(f)) for f in FACTORS])
+    subsets = lambda items: F.transform(
+        F.sequence(F.lit(1), (F.pow(F.lit(2), F.size(items)) - 1).cast("int")),
+        lambda mask: F.filter(items, lambda _, i: F.getbit(mask, i) == 1))
+    combined = kinds.select(F.explode(subsets(named)).alias("items"), "persons", "below_50k").groupBy("items").agg(
+        F.sum("persons").alias("persons"), F.sum("below_50k").alias("below_50k"))
+    # At most 100 / least_percent combinations of each set of factors are left.
+    frequent = materialize(combined.where(F.col("persons") * 100 >= least_percent * total["persons"]).withColumn(
+        "share", F.col("below_50k") / F.col("persons")))
+    parts = frequent.select(F.col("items").alias("whole"), F.explode(subsets(F.col("items"))).alias("items")).where("items != whole")
+    best = parts.join(frequent, "items").groupBy("whole").agg(F.max("share").alias("best"))
+    overall = total["below_50k"] / total["persons"]
+    judged = frequent.join(best, frequent["items"] == best["whole"], "left")
+    return judged.where((F.col("share") > overall) & (F.col("share") > F.coalesce("best", F.lit(-1.0)))).select(
+        F.array_join("items", " & ").alias("factors"), F.size("items").alias("n_factors"), "persons", "below_50k",
+        F.col("share").alias("share_below"), (F.col("share") / overall).alias("lift"))
+
+
 def census_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary of every text column: value, 0-based sorted code and row count."""
     return category_dictionary(_clean(spark, data_dir), STRINGS)
@@ -465,3 +502,16 @@ SELECT CAST(row_number() OVER (ORDER BY below_50k DESC, age_group NULLS FIRST, s
        age_group, sex, marital_status, education, persons, below_50k, above_50k, below_50k / persons AS share_below,
        below_50k / (SELECT sum(below_50k) FROM p) AS class_share, people_below
 FROM p"""
+
+_NAMED_FACTORS = ", ".join(f"'{f}=' || {f}" for f in FACTORS)
+_WITHIN = " AND ".join(f"(s.{f} IS NULL OR s.{f} = c.{f})" for f in FACTORS)
+
+INCOME_FACTORS_SQL = f"""WITH {_CLEAN_SQL},
+c AS MATERIALIZED (
+  SELECT {", ".join(FACTORS)}, count(*) AS persons, count(*) FILTER (income = '<=50K') AS below_50k, below_50k / persons AS share,
+         list_filter([{_NAMED_FACTORS}], lambda v: v IS NOT NULL) AS items
+  FROM (SELECT *, CASE WHEN age < 34 THEN 'under 34' ELSE '34 and over' END AS age_group FROM clean)
+  GROUP BY CUBE ({", ".join(FACTORS)}) HAVING count(*) * 100 >= (SELECT count(*) FROM clean))
+SELECT array_to_string(items, ' & ') AS factors, CAST(len(items) AS INT) AS n_factors, persons, below_50k, share AS share_below,
+       share / (SELECT share FROM c WHERE len(items) = 0) AS lift
+FROM c WHERE len(items) > 0 AND NOT EXISTS (SELECT 1 FROM c s WHERE len(s.items) < len(c.items) AND s.share >= c.share AND {_WITHIN})"""

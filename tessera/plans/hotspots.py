@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.hotcells import (
@@ -13,9 +13,11 @@ from tessera.operators.hotcells import (
     cell_counts as count_cells,
     gi_scores,
     grid_moments as moments_of,
+    hot_order,
     neighbour_sums,
     top_cells,
 )
+from tessera.operators.regions import connected_groups, touching_cells
 from tessera.plans.spatial import hot_zones, split_tasks
 from tessera.session import materialize, read_table, workspace
 from tessera.sources.geo import valid_zones
@@ -93,6 +95,28 @@ def hot_cells_on_sample(spark: SparkSession, data_dir: str, fraction: float = 0.
     return top_cells(gi_scores(count_cells(cells), MONTH_GRID), k)
 
 
+#: A cell is hot from this score on (5 % two-sided).
+HOT_SCORE = 1.96
+
+
+def hot_regions(spark: SparkSession, data_dir: str, least_score: float = HOT_SCORE, grid: CellGrid = MONTH_GRID) -> DataFrame:
+    """Hot cells that touch in space and time, joined into regions of any shape, the one with the highest peak first.
+
+    Columns: region, cells, pickups, the smallest and largest x, y and z, and
+    place and score of the peak.
+    """
+    hot = cell_gi_scores(spark, data_dir, grid).where(F.col("score") >= least_score)
+    # There are no more cells than the grid has, so one task can rank them; a group is named after its peak.
+    ranked = materialize(hot.withColumn("rank", F.row_number().over(Window.orderBy(*hot_order()))))
+    groups = connected_groups(ranked, touching_cells(ranked, "rank"), "rank")
+    spans = [f(c).alias(f"{name}_{c}") for c in ("x", "y", "z") for name, f in (("min", F.min), ("max", F.max))]
+    peak = F.min_by(F.struct("x", "y", "z", "score"), "rank").alias("peak")
+    regions = ranked.join(groups, "rank").groupBy("group").agg(F.count("*").alias("cells"), F.sum("n").alias("pickups"), *spans, peak)
+    return regions.select(
+        F.row_number().over(Window.orderBy("group")).alias("region"), "cells", "pickups", "min_x", "max_x", "min_y", "max_y", "min_z", "max_z",
+        *[F.col(f"peak.{c}").alias(f"peak_{c}") for c in ("x", "y", "z", "score")])
+
+
 #: Hot-spot tasks of a run and their parameter counts.
 HOTSPOT_TASKS = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
 
@@ -188,6 +212,20 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, x DESC, y ASC, z
 FROM gs ORDER BY score DESC NULLS LAST, x DESC, y ASC, z DESC LIMIT 50
 """
 
+HOT_REGIONS_SQL = "WITH RECURSIVE gs AS MATERIALIZED (" + CELL_GI_SCORES_SQL + r"""),
+hot AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY score DESC, x DESC, y ASC, z DESC) AS id FROM gs WHERE score >= 1.96),
+reach AS (
+  SELECT id, id AS peak FROM hot
+  UNION
+  SELECT b.id, r.peak FROM reach r JOIN hot a ON a.id = r.id JOIN hot b
+    ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1 AND b.id > r.peak),
+regions AS (SELECT id, min(peak) AS peak FROM reach GROUP BY id),
+sums AS (SELECT r.peak, count(*) AS cells, CAST(sum(n) AS BIGINT) AS pickups, min(x) AS min_x, max(x) AS max_x, min(y) AS min_y, max(y) AS max_y,
+         min(z) AS min_z, max(z) AS max_z FROM regions r JOIN hot USING (id) GROUP BY r.peak)
+SELECT CAST(row_number() OVER (ORDER BY s.peak) AS INT) AS region, s.* EXCLUDE peak, h.x AS peak_x, h.y AS peak_y, h.z AS peak_z, h.score AS peak_score
+FROM sums s JOIN hot h ON h.id = s.peak
+"""
+
 HOT_CELL_ANALYSIS_SQL = "SELECT rank, x, y, z FROM (" + HOT_CELLS_WITH_SCORES_SQL + ")"
 
 HOT_CELLS_DAY_OF_YEAR_SQL = _USABLE_TRIPS_SQL + r"""
