@@ -33,7 +33,7 @@ LETTERS = r"a-zÀ-ÿ"
 SINGLE_GROUPS, GROUPS = 14, 20
 
 #: Levels of the trie that may deal out words, and stored words of one subtree, at most unless all levels are used up.
-DEALT_LEVELS, SUBTREE_WORDS = 12, 20_000
+DEALT_LEVELS, SUBTREE_WORDS = 12, 5_000
 
 #: Trie nodes of so few words are compared with their visitors at once.
 LEAF_WORDS = 16
