@@ -46,9 +46,32 @@ MIN_ASSIGNED = 8
 #: From this many distinct owners on, a string is a copied example.
 EXAMPLE_OWNERS = 5
 
+#: Characters of the blocks that a text is cut into for masking.
+BLOCK = 4096
+
 _SPAN = "struct<start:int,kind:int,stop:int,value:bigint>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For every element the combination of all elements up to it.
+
+    Each step combines elements twice as far apart as the step before, so that
+    n elements take n log n operations; appending to a list takes n squared.
+    """
+    doublings = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    far = F.transform(F.sequence(F.lit(0), doublings), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def step(state: Column, d: Column) -> Column:
+        return F.transform(state, lambda x, i: F.when(i >= d, combine(F.get(state, i - d), x)).otherwise(x))
+
+    return F.aggregate(far, values, step)
+
+
 def spans(
     text: Column, pattern: str, kind: int, value_group: int = 0, wanted: Callable[[Column], Column] = lambda value: F.lit(True)
 ) -> Column:
@@ -57,26 +80,42 @@ def spans(
     Starts count characters.  They follow from the lengths of the matches and
     of the stretches between them.
     """
-    pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pieces = F.struct(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gaps"),
+        F.transform(matches, F.length).alias("lengths"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("values"),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        stop = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), F.xxhash64(piece["value"]).alias("value"))
-        return F.struct(stop.alias("at"), F.when(piece["value"].isNotNull() & wanted(piece["value"]), F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+    def placed(found: Column) -> Column:
+        stops = running(F.zip_with(F.slice(found["gaps"], 1, F.size(found["lengths"])), found["lengths"], lambda g, n: g + n), lambda x, y: x + y)
+        each = F.arrays_zip(stops.alias("stop"), found["lengths"].alias("length"), found["values"].alias("value"))
+        return F.transform(
+            F.filter(each, lambda m: wanted(m["value"])),
+            lambda m: F.struct((m["stop"] - m["length"]).alias("start"), F.lit(kind).alias("kind"), m["stop"].alias("stop"), F.xxhash64(m["value"]).alias("value")),
+        )
+
+    return F.when(text.rlike(pattern), let(pieces, placed)).otherwise(F.array()).cast(f"array<{_SPAN}>")
+
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    return F.when(text.rlike(pattern), F.aggregate(pieces, empty, step, lambda state: state["found"])).otherwise(none)
+def apart(found: Column, others: Column) -> Column:
+    """The spans, by start, that share no character with any of the others.
 
+    In the order of starts, a span touches one of the others if one before it
+    reaches beyond its start, or the next one begins before its stop.
+    """
+    marked = lambda own: lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["stop"].alias("stop"), s.alias("span"))
+    none, last = F.lit(0), F.lit(2**31 - 1)
+
+    def bounds(order: Column) -> Column:
+        reach = running(F.transform(order, lambda s: F.when(s["own"], none).otherwise(s["stop"])), F.greatest)
+        following = F.reverse(running(F.reverse(F.transform(order, lambda s: F.when(s["own"], last).otherwise(s["start"]))), F.least))
+        each = F.arrays_zip(order.alias("at"), reach.alias("reach"), following.alias("next"))
+        free = F.filter(each, lambda x: x["at"]["own"] & (x["reach"] <= x["at"]["start"]) & (x["next"] >= x["at"]["stop"]))
+        return F.transform(free, lambda x: x["at"]["span"])
 
-def overlaps(span: Column, others: Column) -> Column:
-    """Whether a span shares characters with one of the others."""
-    return F.exists(others, lambda x: (x["start"] < span["stop"]) & (span["start"] < x["stop"]))
+    together = F.array_sort(F.concat(F.transform(found, marked(True)), F.transform(others, marked(False))))
+    return F.when((F.size(found) == 0) | (F.size(others) == 0), F.array_sort(found)).otherwise(let(together, bounds))
 
 
 def no_path(value: Column) -> Column:
@@ -91,9 +130,7 @@ def scan(text: Column) -> Column:
     """
     base = F.concat(spans(text, ASSIGN, 0, 2, lambda value: F.length(value) >= MIN_ASSIGNED), spans(text, ACCESS, 1), spans(text, HEX, 2))
     random = F.struct(spans(text, SLASHED, 3, wanted=no_path).alias("whole"), spans(text, RANDOM, 3).alias("parts"))
-    # A transform over one element computes both lists once.
-    added = F.transform(F.array(random), lambda x: F.concat(x["whole"], F.filter(x["parts"], lambda s: ~overlaps(s, x["whole"]))))
-    return F.array_sort(F.concat(base, F.flatten(added)))
+    return F.array_sort(F.concat(base, let(random, lambda x: F.concat(x["whole"], apart(x["parts"], x["whole"])))))
 
 
 def listed(found: Column) -> Column:
@@ -139,40 +176,56 @@ def find_secrets(
     live = each.join(owners.where(F.col("owners") < example_owners), "value").groupBy("row").agg(
         F.array_sort(F.collect_list("span")).alias("few"), F.max("repositories").alias("repositories")
     )
-    base = F.filter("found", lambda s: s["kind"] < 3)
-    apart = lambda s: ~overlaps(s, F.col("base"))
+    few = F.coalesce("few", F.array().cast(f"array<{_SPAN}>"))
     return (
         scanned.join(live, "row", "left")
-        .withColumns({"base": base, "few": F.coalesce("few", F.array().cast(f"array<{_SPAN}>"))})
-        .withColumn("added", F.filter("few", lambda s: (s["kind"] == 3) & apart(s)))
+        .withColumns({"base": F.filter("found", lambda s: s["kind"] < 3), "few": few})
+        .withColumn("added", apart(F.filter("few", lambda s: s["kind"] == 3), F.col("base")))
         .select(
             id_col,
             "text_hash",
             "base",
             "added",
-            F.filter("few", lambda s: (s["kind"] < 3) | apart(s)).alias("live"),
+            F.array_sort(F.concat(F.filter("few", lambda s: s["kind"] < 3), "added")).alias("live"),
             F.coalesce("repositories", F.lit(0)).cast("long").alias("repositories"),
         )
     )
 
 
+def masked(text: Column, found: Column, mask: str) -> Column:
+    """``text`` with ``mask`` for each of the spans, given by start; spans that overlap get one mask together.
+
+    The text is cut into blocks first: a stretch between two spans is then
+    taken from its own blocks, not looked for from the start of the text.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+
+    def joined(x: Column) -> Column:
+        def stretch(start: Column, stop: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.slice(x["blocks"], first + 1, F.floor(stop / BLOCK).cast("int") - first + 1), "")
+            return F.substr(near, start - first * BLOCK + 1, stop - start)
+
+        def piece(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(x["reach"], i - 1), F.lit(0))
+            return F.when(span["start"] >= before, F.concat(stretch(before, span["start"]), F.lit(mask))).otherwise("")
+
+        end = F.coalesce(F.get(x["reach"], F.size(x["reach"]) - 1), F.lit(0))
+        return F.concat(F.array_join(F.transform(found, piece), ""), stretch(end, F.length(text)))
+
+    reach = running(F.transform(found, lambda s: s["stop"]), F.greatest)
+    return let(F.struct(blocks.alias("blocks"), reach.alias("reach")), joined)
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", text_col: str = "text", **columns: str) -> DataFrame:
     """``docs`` with every live-looking credential replaced by ``mask``; all rows and columns stay."""
     id_col = columns.get("id_col", "doc_id")
     found = find_secrets(docs, text_col=text_col, **columns).where(F.size("live") > 0)
     cuts = found.dropDuplicates([id_col, "text_hash"]).select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("live").alias("_live"))
     text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), new.alias("out"))
-
-    masked = F.aggregate("_live", start, step, lambda state: F.concat(state["out"], F.substr(text, state["at"] + 1)))
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash"))
     joined = docs.join(cuts, same, "left")
-    return joined.withColumn(text_col, F.when(F.col("_live").isNotNull(), masked).otherwise(text)).select(*docs.columns)
+    return joined.withColumn(text_col, F.when(F.col("_live").isNotNull(), masked(text, F.col("_live"), mask)).otherwise(text)).select(*docs.columns)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
