@@ -41,6 +41,17 @@ STEP_POSTINGS = 1 << 22
 K1, B = 1.2, 0.75
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def steps(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices of consecutive entries whose sizes sum to about ``limit``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(sizes)])
+
+
 class Postings(NamedTuple):
     """For every term the owners (items or blocks) with their weights."""
 
@@ -51,16 +62,18 @@ class Postings(NamedTuple):
     def scores(self, passages: np.ndarray, terms: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage, owner, score) over distinct pairs of passage and term."""
         sizes = self.starts[terms + 1] - self.starts[terms]
-        at = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = ranges(self.starts[terms], sizes)
         keys, inverse = np.unique(np.repeat(passages, sizes) * count + self.owners[at], return_inverse=True)
         return keys // count, keys % count, np.bincount(inverse, self.weights[at], len(keys))
 
-    def slices(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[slice]:
-        """Slices of the pairs, sorted by passage, that keep passages whole and meet about STEP_POSTINGS each."""
-        met = np.cumsum(self.starts[terms + 1] - self.starts[terms])
+    def reached(self, passages: np.ndarray, terms: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The same in steps of whole passages, sorted, that meet about STEP_POSTINGS each."""
         begins = np.flatnonzero(np.diff(passages, prepend=-1))
-        cuts = begins[np.flatnonzero(np.diff(met[begins] // STEP_POSTINGS, prepend=-1))].tolist()
-        return map(slice, cuts, [*cuts[1:], len(passages)])
+        if len(begins):
+            ends = np.append(begins[1:], len(passages))
+            for part in steps(np.add.reduceat(self.starts[terms + 1] - self.starts[terms], begins), STEP_POSTINGS):
+                pairs = slice(begins[part.start], ends[part.stop - 1])
+                yield self.scores(passages[pairs], terms[pairs], count)
 
 
 def postings(terms: np.ndarray, owners: np.ndarray, weights: np.ndarray, size: int) -> Postings:
@@ -94,7 +107,9 @@ class Index:
         shared = np.bincount(items, weights * self.common[terms], self.count)
         self.blocks = -(-self.count // BLOCK_ITEMS)
         self.block_rest = np.array([shared[i : i + BLOCK_ITEMS].max() for i in range(0, self.count, BLOCK_ITEMS)])
-        self.by_item = postings(terms, items, weights, len(self.vocabulary))
+        # Items are listed by term and block, so that a passage meets only the items of blocks that survive.
+        self.cells, cell = np.unique(terms * self.blocks + items // BLOCK_ITEMS, return_inverse=True)
+        self.by_cell = postings(cell, items, weights, len(self.cells))
         self.by_block = postings(terms, items // BLOCK_ITEMS, weights, len(self.vocabulary))
         middle = [self._answer(text, len(w)) for text, w in zip(texts, found, strict=True)]
         self.parts = [[self._triples(w[:m]), self._triples(w[m:])] for w, m in zip(found, middle, strict=True)]
@@ -125,25 +140,40 @@ class Index:
         passages, terms = np.concatenate((own, own[second > 0] - 1)), np.concatenate((term, term[second > 0]))
         pairs = np.unique(passages * len(self.vocabulary) + terms)
         passages, terms = pairs // len(self.vocabulary), pairs % len(self.vocabulary)
-        rare = ~self.common[terms]
-        passage, block, bound = self.by_block.scores(passages[rare], terms[rare], self.blocks)
-        alive = np.unique(passage[bound + self.block_rest[block] >= threshold])
-        if (self.block_rest >= threshold).any():  # common terms alone may be enough: bound the passages by all their terms
-            reached = [alive]
-            for part in self.by_block.slices(passages, terms):
-                passage, _, bound = self.by_block.scores(passages[part], terms[part], self.blocks)
-                reached.append(passage[bound >= threshold])
-            alive = np.unique(np.concatenate(reached))
-        chosen = np.isin(passages, alive)
-        passage, item, score = self.by_item.scores(passages[chosen], terms[chosen], self.count)
         best: dict[tuple[int, int], float] = {}
-        good = score >= threshold
-        for p, i, s in zip(passage[good], item[good], score[good], strict=True):
-            key = int(np.searchsorted(first, p, "right") - 1), int(i)
-            best[key] = max(best.get(key, 0.0), float(s))
+        for passage, item, score in self._scored(passages, terms, self._alive(passages, terms, threshold)):
+            good = score >= threshold
+            for p, i, s in zip(passage[good], item[good], score[good], strict=True):
+                key = int(np.searchsorted(first, p, "right") - 1), int(i)
+                best[key] = max(best.get(key, 0.0), float(s))
         for (r, i), s in best.items():
             yield r, i, s
 
+    def _alive(self, passages: np.ndarray, terms: np.ndarray, threshold: float) -> np.ndarray:
+        """Pairs of passage and block, as one number each, whose bound reaches the threshold."""
+        rare = ~self.common[terms]
+        alive = [passages[:0]]
+        for passage, block, bound in self.by_block.reached(passages[rare], terms[rare], self.blocks):
+            good = bound + self.block_rest[block] >= threshold
+            alive.append(passage[good] * self.blocks + block[good])
+        if (self.block_rest >= threshold).any():  # common terms alone may be enough: bound the passages by all their terms
+            for passage, block, bound in self.by_block.reached(passages, terms, self.blocks):
+                good = bound >= threshold
+                alive.append(passage[good] * self.blocks + block[good])
+        return np.unique(np.concatenate(alive))
+
+    def _scored(self, passages: np.ndarray, terms: np.ndarray, alive: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(passage, item, score) of the items in surviving blocks, in steps of bounded size."""
+        passage, block = alive // self.blocks, alive % self.blocks
+        begins = np.searchsorted(passages, passage)
+        sizes = np.searchsorted(passages, passage, "right") - begins
+        for part in steps(sizes, STEP_POSTINGS // BLOCK_ITEMS) if len(alive) else ():
+            met = ranges(begins[part], sizes[part])
+            cell = terms[met] * self.blocks + np.repeat(block[part], sizes[part])
+            rank = np.minimum(np.searchsorted(self.cells, cell), len(self.cells) - 1)
+            held = self.cells[rank] == cell
+            yield self.by_cell.scores(passages[met][held], rank[held], self.count)
+
     def overlaps(self, item: int, words: np.ndarray) -> list[float]:
         """Shares of the word triples of question and answer that a document holds."""
         shares = []

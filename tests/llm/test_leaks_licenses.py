@@ -1,9 +1,16 @@
 """Benchmark leaks and licence notices in texts made up for the test."""
 
+import math
 import random
+from collections import Counter
 
+import pyarrow as pa
+import pytest
+
+from tessera.llm import leaks
 from tessera.llm.leaks import find_leaks, without_leaks
 from tessera.llm.licenses import HEADERS, NOTICES, find_licenses, templates
+from tessera.llm.shingles import PUNCTUATION, find_words, text_steps
 
 
 def words(draw, n):
@@ -34,6 +41,41 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert find_leaks(table, bench.limit(0)).count() == find_leaks(table.limit(0), bench).count() == 0
 
 
+def plain_retrieve(items, docs, width, threshold):
+    """BM25 of every passage against every item, as a share of the item's own score."""
+    holders = Counter(t for x in items for t in set(x))
+    mean = sum(map(len, items)) / len(items)
+    best = {}
+    for i, item in enumerate(items):
+        weight = {
+            t: math.log(1 + (len(items) - holders[t] + 0.5) / (holders[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean))
+            for t, n in Counter(item).items()
+        }
+        for d, doc in enumerate(docs):
+            for at in range(0, len(doc), width):
+                score = sum(weight.get(t, 0) for t in set(doc[at : at + 2 * width])) / sum(weight.values())
+                if score >= threshold:
+                    best[d, i] = max(best.get((d, i), 0), score)
+    return best
+
+
+@pytest.mark.parametrize("step", [1 << 22, 256])
+def test_retrieval_equals_scoring_of_all_pairs(monkeypatch, step):
+    monkeypatch.setattr(leaks, "STEP_POSTINGS", step)
+    draw = random.Random(12)
+    # Made-up items: most follow a template and differ in two words only.
+    template = "which of these towns lies nearest to the river".split()
+    items = [template + words(draw, 2) for _ in range(260)] + [words(draw, draw.randrange(3, 20)) for _ in range(60)]
+    docs = [words(draw, 30) + draw.choice(items) + words(draw, draw.randrange(60)) for _ in range(40)] + [template, ["the"], words(draw, 200)]
+    index = leaks.Index([" ".join(x) for x in items])
+    ((_, _, data, offsets),) = text_steps(pa.array([" ".join(d) for d in docs]))
+    found, _, _, at = find_words(data, offsets, PUNCTUATION)
+    for threshold in (0.5, 0.75, 0.95):
+        got = {(r, i): s for r, i, s in index.retrieve(found, at, threshold)}
+        assert got == pytest.approx(plain_retrieve(items, docs, index.passage, threshold))
+        assert got
+
+
 def test_items_of_common_terms_only_are_found(spark):
     text = "which river runs through the old town? the farris brook"
     docs = spark.createDataFrame([(1, "so " + text + " indeed"), (2, "an old town")], "doc_id long, text string")
