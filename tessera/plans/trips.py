@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import read_table, workspace
+from tessera.sources.merged import merge_batch
 from tessera.sources.sinks import write_table
 from tessera.sources.trips import parse_trips, rejected_trips, valid_trips
 
@@ -55,7 +56,7 @@ def trip_ingest_validated(spark: SparkSession, data_dir: str, output: str | None
 
 
 # ---------------------------------------------------------------------------
-# Latest version per trip, as a versioned table.
+# Latest version per trip, as a table that batches are merged into.
 
 UPSERT_COLUMNS = ["trip_id", "medallion", "pickup_ts", "pickup_x", "pickup_y", "payment_type", "tip_amount",
                   "total_amount", "received_at"]
@@ -67,41 +68,17 @@ def latest_per_trip(rows: DataFrame) -> DataFrame:
     return rows.groupBy("trip_id").agg(latest.alias("_r")).select("trip_id", "_r.*")
 
 
-def _versions(spark: SparkSession, table: str, complete: bool = True) -> list[int]:
-    """Version numbers of a table; a failed merge leaves a folder without Spark's completion marker."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path)
-             if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-
-def current_version(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _versions(spark, table)
-    return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
-
-
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of valid trip rows into the table keyed by trip_id; a later received_at wins.
 
-    Each merge writes a new version folder ``v=N`` from the previous version
-    and the batch, so a failed merge leaves the current version intact and
-    the result does not depend on batch order or on repeated batches.
+    Only the buckets of the table that the batch touches are written anew.
+    The result depends neither on the order of batches nor on repeated ones.
     """
-    versions = _versions(spark, table)
-    rows = batch.select(*UPSERT_COLUMNS)
-    if versions:
-        rows = spark.read.parquet(f"{table}/v={versions[-1]}").select(*UPSERT_COLUMNS).unionByName(rows)
-    nxt = max(_versions(spark, table, complete=False), default=-1) + 1
-    write_table(latest_per_trip(rows), f"{table}/v={nxt}")
-    return spark.read.parquet(f"{table}/v={nxt}")
+    return merge_batch(spark, table, batch.select(*UPSERT_COLUMNS), "trip_id", latest_per_trip)
 
 
 def trip_upsert_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Current state of every trip after merging all valid trip rows into the versioned table."""
+    """Current state of every trip after merging all valid trip rows into the bucketed table."""
     table = output or workspace(spark, "trip_upsert_latest")
     return upsert_latest(spark, table, valid_trips(_trips(spark, data_dir))).select(*UPSERT_COLUMNS)
 

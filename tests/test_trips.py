@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tessera.plans import trips as tp
+from tessera.sources.merged import manifest, merge_batch
 from tessera.sources.trips import valid_trips
 from tessera.streaming import trips as st
 
@@ -131,5 +132,23 @@ def test_merge_after_a_failed_merge(spark, sf0001):
     table = tempfile.mkdtemp(prefix="failed-", dir="/tmp") + "/t"
     rows = valid_trips(spark.read.parquet(f"{sf0001}/trips.parquet"))
     first = tp.upsert_latest(spark, table, rows).count()
-    os.makedirs(f"{table}/v=1")  # what a merge that broke off leaves
+    os.makedirs(f"{table}/rows/v=1/bucket=0")  # what merges that broke off leave
+    os.makedirs(f"{table}/manifest/v=2")
     assert tp.upsert_latest(spark, table, rows).count() == first
+    assert set(manifest(spark, table).values()) == {3}
+
+
+def test_merge_rewrites_touched_buckets_only(spark):
+    table = tempfile.mkdtemp(prefix="buckets-", dir="/tmp") + "/t"
+    latest = lambda rows: rows.groupBy("id").agg(F.max_by("name", "at").alias("name"), F.max("at").alias("at"))
+    batch = lambda rows: spark.createDataFrame(rows, "id long, name string, at int")
+    merge = lambda rows: {r.id: r.name for r in merge_batch(spark, table, batch(rows), "id", latest, buckets=8).collect()}
+    assert merge([]) == {} and set(manifest(spark, table).values()) == {None}
+    first = [(i, "old", 1) for i in range(200)] + [(None, "no key", 1)]
+    assert len(merge(first)) == 201 and set(manifest(spark, table).values()) == {1}
+    assert merge([(7, "new", 2), (7, "older", 0), (500, "added", 1)]) == {i: n for i, n, _ in first} | {7: "new", 500: "added"}
+    after = manifest(spark, table)
+    assert 1 <= sum(v == 2 for v in after.values()) <= 2 and set(after.values()) == {1, 2}
+    written = {int(n.removeprefix("bucket=")) for n in os.listdir(f"{table}/rows/v=2") if n.startswith("bucket=")}
+    assert written == {b for b, v in after.items() if v == 2}
+    assert merge([]) == {i: n for i, n, _ in first} | {7: "new", 500: "added"} and manifest(spark, table) == after
