@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import sqrt
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,14 +92,16 @@ class Scaler:
 
 
 def fit_scaler(df: DataFrame, col: str = "features") -> Scaler:
-    """Fit means and population deviations of every position of an array column.
+    """Fit means and population deviations of every position of an array column without nulls.
 
-    One pass: positions are exploded and aggregated with partial
-    aggregation; only one row per position reaches the driver.
+    One pass with one summary row per task, however many positions there are.
     """
-    stats = (df.select(F.posexplode(col).alias("i", "v")).groupBy("i")
-             .agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).orderBy("i").collect())
-    return Scaler(tuple(r["m"] for r in stats), tuple(r["s"] if r["s"] is not None else 0.0 for r in stats))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(col)).alias("s")
+    stats = df.groupBy(F.lit("all")).agg(summary).select("s.*").first()  # the summary of no rows at all is an error
+    if stats is None:
+        return Scaler((), ())
+    n = stats["count"]
+    return Scaler(tuple(map(float, stats["mean"])), tuple(sqrt(v * (n - 1) / n) for v in stats["variance"]))
 
 
 def standardize_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:

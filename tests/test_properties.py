@@ -2,8 +2,11 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.encoding import fit_scaler
 from tessera.plans import activity as ac
 from tessera.plans import hotspots as hs
 
@@ -88,3 +91,14 @@ def test_tree_importances_are_normalised(spark, sf001):
     imp = M.importances("decision_tree", tree)
     prep.train.unpersist()
     assert len(imp) == len(prep.encoder.names) and abs(sum(imp) - 1.0) < 1e-9 and min(imp) >= 0.0
+
+
+def test_scaler_equals_plain_statistics(spark):
+    rng = np.random.default_rng(4)
+    values = np.column_stack([rng.normal(1e6, 3, 500), np.full(500, 0.1), np.zeros(500), rng.integers(0, 2, 500)])
+    rows = spark.createDataFrame([(v.tolist(),) for v in values], "features array<double>").repartition(7)
+    scaler = fit_scaler(rows)
+    assert scaler.means == pytest.approx(values.mean(0)) and scaler.sds == pytest.approx(values.std(0), rel=1e-9, abs=1e-12)
+    scaled = np.array([r.x for r in rows.select(scaler.transform().alias("x")).collect()])
+    assert scaled.std(0) == pytest.approx([1, 0, 0, 1]) and abs(scaled.mean(0)).max() < 1e-6
+    assert fit_scaler(rows.limit(0)).means == ()
