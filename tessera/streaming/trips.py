@@ -24,15 +24,19 @@ from tessera.sources.trips import parse_trips, valid_trips
 #: Files of the trip table inside the watched folder.
 TRIP_FILES = "trips*.parquet"
 
+#: Volume of the files in one micro-batch.  Every batch has fixed costs (jobs, state files, a look at what is stored), so
+#: their number follows the volume of the trips and not the number of files that it is split into.
+BATCH_BYTES = 2**30
 
-def trip_stream(spark: SparkSession, source: str, files: str = TRIP_FILES, files_per_batch: int = 1) -> DataFrame:
+
+def trip_stream(spark: SparkSession, source: str, files: str = TRIP_FILES) -> DataFrame:
     """Trip rows from the Parquet files in ``source`` matching ``files``, oldest file first.
 
     ``source`` is a watched folder, or the folder of a table (see ``table_files``).
     """
     schema = spark.read.option("pathGlobFilter", files).parquet(source).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", files)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+            .option("maxBytesPerTrigger", BATCH_BYTES).parquet(source))
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

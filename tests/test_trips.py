@@ -12,6 +12,15 @@ from tessera.sources.merged import manifest, merge_batch
 from tessera.sources.trips import valid_trips
 from tessera.streaming import trips as st
 
+BATCH_BYTES = st.BATCH_BYTES
+
+
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """The test tables are small: without this they would never need a second batch."""
+    monkeypatch.setattr(st, "BATCH_BYTES", 1)
+
+
 SQL_JOBS = ["trip_validation_report", "late_trip_arrivals", "trip_ingest_validated", "trip_upsert_latest"]
 
 
@@ -67,6 +76,20 @@ def test_stream_ingest_survives_restart(spark, sf001):
     assert_same(got, st.TRIP_STREAM_INGEST_RESTARTABLE_SQL, sf001)
 
 
+def _batches_of_many_files(spark, monkeypatch, data_dir, job, sql, table):
+    """Run ``job`` over twelve small files, compare its result, and return the batches that ``table`` has."""
+    monkeypatch.setattr(st, "BATCH_BYTES", BATCH_BYTES)
+    src, out = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp"), tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
+    _arrival_files(data_dir, src, parts=12)
+    assert_same(job(spark, src, out), sql, data_dir)
+    return [n for n in os.listdir(f"{out}/{table}") if n.startswith("batch=")]
+
+
+def test_stream_ingest_takes_many_small_files_at_once(spark, monkeypatch, sf0001):
+    sql = st.TRIP_STREAM_INGEST_RESTARTABLE_SQL
+    assert _batches_of_many_files(spark, monkeypatch, sf0001, st.ingest_trip_stream, sql, "trips") == ["batch=0"]
+
+
 def test_stream_cell_counts_survive_restart(spark, sf001):
     got = _staged_run(spark, sf001, st.stream_cell_counts_from)
     assert_same(got, st.STREAM_CELL_COUNTS_SQL, sf001)
