@@ -95,6 +95,11 @@ def test_stream_cell_counts_survive_restart(spark, sf001):
     assert_same(got, st.STREAM_CELL_COUNTS_SQL, sf001)
 
 
+def test_stream_cell_counts_take_many_small_files_at_once(spark, monkeypatch, sf0001):
+    job, sql = st.stream_cell_counts_from, st.STREAM_CELL_COUNTS_SQL
+    assert _batches_of_many_files(spark, monkeypatch, sf0001, job, sql, "counts") == ["batch=0"]
+
+
 def test_stream_zone_day_counts_take_many_small_files_at_once(spark, monkeypatch, sf0001):
     zones = st.valid_zones(spark.read.parquet(f"{sf0001}/zones.parquet"))
     job = lambda spark_, src, out: st.zone_day_counts_from(spark_, src, zones, out)
