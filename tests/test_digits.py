@@ -119,3 +119,9 @@ def test_network_without_rows_keeps_its_first_state(spark):
     empty = spark.createDataFrame([], "image_id long, pixels array<int>, label int")
     state, history = mlp.train(spark, empty, spec)
     assert history == [] and np.array_equal(state, mlp.init_state(spec))
+
+
+def test_scores_read_the_deviation_of_an_image_instead_of_computing_it(spark, sf0001):
+    plan = dg.digit_nb_scores(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    scoring = [line for line in plan.splitlines() if "transform(scalar-subquery" in line]
+    assert len(scoring) == 1 and "SQRT(" not in scoring[0]
