@@ -4,7 +4,7 @@ from tessera.operators.spatial import distance_filter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tessera.operators.nearest import nearest_sites
+from tessera.operators.nearest import SITES_PER_ROW, nearest_sites, packed
 from tessera.operators.spatial import distance_join, range_join
 from tessera.plans import spatial as sp
 from tessera.plans import hotspots as hs
@@ -70,6 +70,13 @@ def test_nearest_sites_equal_all_pairs(spark):
     assert nearest_sites(found, found.limit(0), "sid").count() == 0
 
 
+def test_a_crowded_cell_meets_each_point_in_few_rows(spark):
+    sites = spark.range(1000).selectExpr("id AS sid", "id / 1e6 AS x", "0D AS y", "id DIV 990 AS cx", "0L AS cy")
+    rows = packed(sites, "sid").collect()
+    assert sorted(len(r.sites) for r in rows) == [10, 990 % SITES_PER_ROW] + [SITES_PER_ROW] * (990 // SITES_PER_ROW)
+    assert sorted(s.sid for r in rows for s in r.sites) == list(range(1000))
+
+
 def test_hotspot_entry_run_writes_numbered_outputs(spark, sf001):
     res = {r.task: r for r in hs.hotspot_entry_run(spark, sf001).collect()}
     assert res["hotcellanalysis"].rows == 50
