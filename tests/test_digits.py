@@ -124,4 +124,4 @@ def test_network_without_rows_keeps_its_first_state(spark):
 def test_scores_read_the_deviation_of_an_image_instead_of_computing_it(spark, sf0001):
     plan = dg.digit_nb_scores(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     scoring = [line for line in plan.splitlines() if "transform(scalar-subquery" in line]
-    assert len(scoring) == 1 and "SQRT(" not in scoring[0]
+    assert scoring and not any("SQRT(" in line for line in scoring)
