@@ -1,9 +1,12 @@
+import math
+
 import pytest
 
 from tessera.operators.spatial import distance_filter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from tessera.operators import nearby
 from tessera.operators.nearest import SITES_PER_ROW, nearest_sites, packed
 from tessera.operators.spatial import distance_join, range_join
 from tessera.plans import spatial as sp
@@ -53,6 +56,31 @@ def test_range_join_with_mixed_box_sizes_equals_all_pairs(spark):
     assert got == want
 
 
+def test_counts_within_a_distance_equal_all_pairs(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(nearby, "SITES_PER_GROUP", 20)
+    monkeypatch.setattr(nearby, "POINTS_PER_GROUP", 50)
+    rnd = random.Random(8)
+    somewhere = lambda: (round(rnd.gauss(0, 0.02), 3), round(rnd.gauss(0, 0.02), 3))  # many at the very edge, some equal
+    sites, points = [(i, *somewhere()) for i in range(200)] + [(200, 1e300, 0.0)], [somewhere() for _ in range(800)] + [(1e300, 0.0)]
+    tables = spark.createDataFrame(sites, "id int, x double, y double"), spark.createDataFrame(points, "x double, y double")
+    for d in (0.0, 0.005, 0.03):
+        got = {r.id: r.n for r in nearby.count_within(*tables, d, "id").collect()}
+        assert {i: got.get(i, 0) for i, *_ in sites} == {i: sum(math.sqrt((x - a) * (x - a) + (y - b) * (y - b)) <= d for a, b in points) for i, x, y in sites}
+    assert nearby.count_within(*tables, -1.0, "id").isEmpty()
+
+
+def test_dense_pickups_near_dense_places_are_counted_without_pairs(spark, tmp_path):
+    spot = lambda text: F.format_string(text, -73.98 + F.col("id") % 1000 * 1e-7, 40.75 + F.col("id") % 777 * 1e-7)
+    spark.range(1_000_000).select(spot("(%.7f,%.7f)").alias("pickup_point")).write.parquet(f"{tmp_path}/trips.parquet")
+    places = spark.range(20_000).select(F.col("id").alias("place_id"), spot("%.7f,%.7f").alias("location"), F.lit("park").alias("kind"), F.lit("A").alias("name"))
+    places.write.parquet(f"{tmp_path}/places.parquet")
+    # There are 2 * 10**10 pairs, too many to list.
+    found = sp.pickups_near_places(spark, str(tmp_path)).groupBy("n").count().collect()
+    assert [tuple(r) for r in found] == [(1_000_000, 20_000)]
+
+
 def test_nearest_sites_equal_all_pairs(spark):
     import math
     import random
