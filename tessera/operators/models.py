@@ -1,26 +1,30 @@
-"""Classifiers on array features: linear ones of our own, trees of MLlib.
+"""Classifiers on array features: linear models, a decision tree and a random forest.
 
-The linear models reach their optimum with any number of partitions.  MLlib's trees draw
-bootstrap samples and split candidates per partition, so the training rows are
-first put in a canonical layout -- a fixed number of hash partitions by the row
-key, sorted inside each -- which makes every seeded fit independent of how the
-input was partitioned and of its size.
+All of them give the same model however the training rows are partitioned, and
+every task reads one partition.  So the rows are first dealt out by their key
+over as many partitions as their number asks for.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    RandomForestClassifier,
-)
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.linear import LinearModel, fit_linear
+from tessera.operators.trees import TreeModel, fit_trees
 
-#: Partitions of the canonical training layout; seeded fits differ with it, so it is a setting, not a measure of the data.
+#: Least number of partitions of the training rows, and the rows that one of them takes.
 TRAIN_PARTITIONS = 4
+TRAIN_ROWS = 50_000
+
+#: Features with more distinct values than this are searched for thresholds in sorted order instead of counted by value.
+MAX_BINS = 1024
+
+#: Trees of the random forest.
+FOREST_TREES = 1000
 
 #: Loss of each linear model.
 LINEAR = {"logistic_regression": "logistic", "linear_svm": "hinge"}
@@ -32,54 +36,46 @@ def canonical_layout(df: DataFrame, key: str, partitions: int = TRAIN_PARTITIONS
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def tree_estimator(name: str, max_bins: int, seed: int = 99):
-    """The estimator of a tree model, set to the usual library defaults it stands for.
-
-    Trees try a threshold between any two neighbouring values when
-    ``max_bins`` is at least the number of distinct values of every feature.
-    """
-    if name == "decision_tree":
-        return DecisionTreeClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=4,
-                                      maxBins=max_bins, seed=seed)
-    if name == "random_forest":
-        return RandomForestClassifier(featuresCol="vec", labelCol="label", impurity="entropy", maxDepth=4,
-                                      numTrees=1000, featureSubsetStrategy="sqrt", maxBins=max_bins, seed=seed,
-                                      maxMemoryInMB=1024)
-    raise ValueError(f"unknown model {name!r}")
-
-
 def with_vector(df: DataFrame, col: str = "features") -> DataFrame:
+    """Add the features as the vector ``vec`` that MLlib's estimators take."""
     return df.withColumn("vec", array_to_vector(F.col(col)))
 
 
-def fit(name: str, train: DataFrame, max_bins: int, seed: int = 99):
-    """Fit one named classifier on rows with standardised ``features``, the same as ``vec``, and ``label``.
+def fit(name: str, train: DataFrame, max_bins: int = MAX_BINS, seed: int = 99):
+    """Fit one named classifier on rows with standardised ``features`` and ``label``.
 
-    Linear models have C = 1: they minimise sum(loss) + ||w||^2 / 2.
+    Linear models have C = 1: they minimise sum(loss) + ||w||^2 / 2.  Trees
+    have depth 4 and exact thresholds for any ``max_bins``, which only decides
+    how a feature is searched; a forest tries the square root of the features at each node.
     """
+    row = train.select(F.size("features")).first()
+    size = row[0] if row else 0
     if name in LINEAR:
-        row = train.select(F.size("features")).first()
-        return fit_linear(train, row[0] if row else 0, LINEAR[name])
-    return tree_estimator(name, max_bins, seed).fit(train)
+        return fit_linear(train, size, LINEAR[name])
+    if name == "decision_tree":
+        return fit_trees(train, size, seed=seed, most_values=max_bins)
+    if name == "random_forest":
+        return fit_trees(train, size, FOREST_TREES, n_tried=math.ceil(math.sqrt(size)), seed=seed, most_values=max_bins)
+    raise ValueError(f"unknown model {name!r}")
 
 
 def importances(name: str, model) -> list[float]:
     """Signed weights of linear models, normalised impurity importances of trees."""
     if name in LINEAR:
         return list(model.weights)
-    return [float(v) for v in model.featureImportances.toArray()]
+    return list(model.importances)
 
 
-def save(spark: SparkSession, model, path: str) -> None:
-    """Write a fitted model; a linear one becomes a table of one row."""
+def save(spark: SparkSession, model: LinearModel | TreeModel, path: str) -> None:
+    """Write a fitted model as a table: one row for a linear one, one row per tree for the others."""
     if isinstance(model, LinearModel):
-        row = (list(model.weights), model.intercept, model.gap)
-        spark.createDataFrame([row], "weights array<double>, intercept double, gap double").write.mode("overwrite").parquet(path)
+        rows, schema = [(list(model.weights), model.intercept, model.gap)], "weights array<double>, intercept double, gap double"
     else:
-        model.write().overwrite().save(path)
+        rows = [(t, *(part[t].tolist() for part in (model.features, model.thresholds, model.leaves))) for t in range(len(model.leaves))]
+        schema = "tree int, features array<int>, thresholds array<double>, leaves array<double>"
+    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
 
 
-def predict(model, df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    if isinstance(model, LinearModel):
-        return df.select(*keep, (model.score() > 0).cast("int").alias("prediction"))
-    return model.transform(df).select(*keep, F.col("prediction").cast("int").alias("prediction"))
+def predict(model: LinearModel | TreeModel, df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    one = model.score() > 0 if isinstance(model, LinearModel) else model.probability() > 0.5
+    return df.select(*keep, one.cast("int").alias("prediction"))

@@ -261,15 +261,14 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> Prepa
     rows = model_rows(_census(spark, data_dir))
     n = rows.count()
     split = split_rows(rows, n, seed)
-    train_rows = split.where(F.col("split") == "train")
     enc = fit_one_hot(rows, NUMERIC, CATEGORICAL)
     encoded = split.select("person_id", "split", enc.features().alias("features"), income_label().alias("label"))
     scaler = fit_scaler(encoded.where(F.col("split") == "train"))
-    scaled = M.with_vector(encoded.withColumn("features", scaler.transform()))
-    train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id").persist()
+    scaled = encoded.withColumn("features", scaler.transform())
+    partitions = max(M.TRAIN_PARTITIONS, -(-n // M.TRAIN_ROWS))
+    train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id", partitions).persist()
     test = scaled.where(F.col("split") == "test")
-    distinct = train_rows.agg(*[F.count_distinct(c) for c in NUMERIC]).first()
-    return Prepared(enc, scaler, train, test, max(2, *distinct) + 1)
+    return Prepared(enc, scaler, train, test, M.MAX_BINS)
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -18,6 +18,43 @@ def test_tree_thresholds_are_exact(spark):
     assert M.predict(tree, train, ("label",)).where("label != prediction").count() == 0
 
 
+def test_trees_are_the_same_for_any_partitions_and_search(spark, monkeypatch):
+    monkeypatch.setattr(M, "FOREST_TREES", 5)
+    draw = np.random.default_rng(5)
+    # The second feature is mostly 0, so that its zeros lie in several partitions.
+    x = np.column_stack([draw.normal(size=900), np.where(draw.random(900) < 0.9, 0, draw.integers(1, 500, 900)), draw.integers(0, 2, 900)])
+    y = (x @ [1, 0.01, 0.5] + draw.normal(size=900) > 0.8).astype(int)
+    rows = spark.createDataFrame([(i, r.tolist(), int(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, features array<double>, label int")
+    for name in ("decision_tree", "random_forest"):
+        counted, ordered = M.fit(name, rows.repartition(2), max_bins=1024), M.fit(name, rows.repartition(5), max_bins=1)
+        for part in ("features", "thresholds", "leaves", "importances"):
+            assert np.array_equal(getattr(counted, part), getattr(ordered, part))
+
+
+@pytest.mark.parametrize("max_bins", [1, 1024])
+def test_first_split_gains_most(spark, max_bins):
+    draw = np.random.default_rng(6)
+    x = np.where(draw.random(500) < 0.6, 0.0, draw.integers(1, 300, 500))
+    y = (draw.random(500) < np.where(x > 0, 0.7, 0.2)).astype(int)
+    rows = spark.createDataFrame([(i, [float(v)], int(c)) for i, (v, c) in enumerate(zip(x, y))], "id long, features array<double>, label int")
+
+    def bits(part):
+        share = np.bincount(part, minlength=2) / len(part)
+        return -len(part) * sum(s * np.log2(s) for s in share if s)
+
+    values = np.unique(x)
+    best = min((values[:-1] + values[1:]) / 2, key=lambda v: bits(y[x <= v]) + bits(y[x > v]))
+    assert M.fit("decision_tree", rows.repartition(4), max_bins=max_bins).thresholds[0, 0] == best
+
+
+def test_training_partitions_follow_the_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "TRAIN_ROWS", 50)
+    prep = cs.prepare(spark, sf001)
+    n = cs.census_one_hot(spark, sf001).count()
+    assert prep.train.rdd.getNumPartitions() == -(-n // 50) > M.TRAIN_PARTITIONS
+    prep.train.unpersist()
+
+
 @pytest.mark.parametrize("name", ["census_decision_tree", "census_random_forest", "census_linear_svm"])
 def test_every_test_person_gets_a_class(spark, sf001, name):
     rows = getattr(cs, name)(spark, sf001).collect()
