@@ -7,6 +7,10 @@ as its counts would grow with the rows.  Instead a copy of the rows is kept in
 the order of that feature.  Each partition then tries every threshold among its
 own values, starting from the class counts of the partitions before it.
 
+Nodes, classes and row weights are kept as sets of rows with one bit per row.
+A feature with two values, such as an indicator, is counted by the bits that its
+set shares with them.
+
 Forests weigh each row in each tree by a Poisson draw with mean 1, the limit of
 sampling with replacement.  The draw depends on the columns that identify the row,
 so a fit does not depend on how the rows are partitioned.
@@ -83,9 +87,24 @@ def _nodes(x: np.ndarray, features: np.ndarray, thresholds: np.ndarray, level: i
 def _weights(draw: np.ndarray, tree: int, seed: int) -> np.ndarray:
     """Weight of each row in one tree, from the row's hash mixed with the tree's number."""
     z = draw + np.uint64((seed * 1_000_003 + tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return POISSON[z >> np.uint64(48)]
+    z ^= z >> np.uint64(30)
+    z *= np.uint64(0xBF58476D1CE4E5B9)
+    z ^= z >> np.uint64(27)
+    z *= np.uint64(0x94D049BB133111EB)
+    z >>= np.uint64(48)
+    return POISSON[z.view(np.int64)]
+
+
+def _row_set(chosen: np.ndarray) -> np.ndarray:
+    """Rows as bits of 64-bit words, for truth values in the last axis."""
+    packed = np.packbits(chosen, axis=-1)
+    words = np.zeros((*packed.shape[:-1], -(-packed.shape[-1] // 8) * 8), np.uint8)
+    words[..., : packed.shape[-1]] = packed
+    return words.view(np.uint64)
+
+
+def _size(sets: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sets).sum(axis=-1, dtype=np.int64)
 
 
 def _bits(counts: np.ndarray) -> np.ndarray:
@@ -95,16 +114,12 @@ def _bits(counts: np.ndarray) -> np.ndarray:
     return whole * np.log2(np.maximum(whole, 1)) - part.sum(-1)
 
 
-def _best_threshold(counts: np.ndarray, before: np.ndarray, total: np.ndarray, values: np.ndarray, after: float) -> tuple | None:
+def _best_threshold(counts: np.ndarray, before: np.ndarray, total: np.ndarray, values: np.ndarray, upper: np.ndarray) -> tuple | None:
     """(gain, threshold, left counts) of the best split above one of the ``values``, or None if none gains.
 
     ``counts`` has the classes of each value, ``before`` those of all lower
-    values; ``after`` is the next value, equal to the last if that one goes on elsewhere.
+    values; ``upper`` has the next value of any row, or the same one if it goes on elsewhere.
     """
-    upper = np.append(values[1:], after)
-    used = counts.any(axis=1)
-    used[:1] = True  # its rows may all be in ``before``
-    counts, values, upper = counts[used], values[used], upper[used]
     left = before + counts.cumsum(axis=0)
     right = total - left
     gain = np.where((left.sum(1) > 0) & (right.sum(1) > 0) & (upper > values), _bits(total) - _bits(left) - _bits(right), 0.0)
@@ -124,14 +139,46 @@ class Level:
     level: int
     seed: int | None
 
-    def members(self, tree: int, draw: np.ndarray, x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Rows drawn and their weights, for each node of one tree."""
-        weight = np.ones(len(draw), np.uint8) if self.seed is None else _weights(draw, tree, self.seed)
-        rows = np.flatnonzero(weight)
-        node = _nodes(x, self.features[tree], self.thresholds[tree], self.level)[rows]
-        rows = rows[node.argsort(kind="stable")]
-        ends = np.bincount(node, minlength=2**self.level).cumsum()[:-1]
-        return list(zip(np.split(rows, ends), np.split(weight[rows].astype(float), ends)))
+
+class Members:
+    """The rows of a partition that each node of a tree holds, with their weights."""
+
+    def __init__(self, now: Level, draw: np.ndarray, label: np.ndarray, x: np.ndarray):
+        self.now, self.draw, self.x = now, draw, x
+        self.classes = _row_set(np.stack((label == 0, label == 1)))
+        self.right: dict[tuple[int, float], np.ndarray] = {}
+
+    def above(self, feature: int, threshold: float) -> np.ndarray:
+        """Rows on the right of a split; many trees share one."""
+        key = int(feature), float(threshold)
+        if key not in self.right:
+            self.right[key] = _row_set(self.x[key[0]] > key[1])
+        return self.right[key]
+
+    def grow(self, tree: int) -> None:
+        """Turn to another tree."""
+        now = self.now
+        self.weight = np.ones(len(self.draw), np.uint8) if now.seed is None else _weights(self.draw, tree, now.seed)
+        self.digits = 2 ** np.arange(int(self.weight.max()).bit_length())
+        # For each class and binary digit of the weight, the rows that have it.
+        self.parts = self.classes[:, None] & _row_set(self.weight & self.digits.astype(np.uint8)[:, None])
+        self.nodes = [np.bitwise_or.reduce(self.parts, axis=(0, 1))]
+        for depth in range(now.level):
+            splits = range(2**depth - 1, 2 ** (depth + 1) - 1)
+            right = [self.above(now.features[tree, i], now.thresholds[tree, i]) for i in splits]
+            self.nodes = [side for node, r in zip(self.nodes, right) for side in (node & ~r, node & r)]
+
+    def totals(self, node: int) -> np.ndarray:
+        """Weight of each class in a node."""
+        return _size(self.parts & self.nodes[node]) @ self.digits
+
+    def shared(self, node: int, sets: np.ndarray) -> np.ndarray:
+        """Weight of each class in what a node shares with each of some sets of rows."""
+        return _size(sets[:, None, None] & (self.parts & self.nodes[node])) @ self.digits
+
+    def rows(self, node: int) -> np.ndarray:
+        """Numbers of a node's rows, in order."""
+        return np.flatnonzero(np.unpackbits(self.nodes[node].view(np.uint8), count=len(self.draw)).view(bool))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...] | None:
@@ -170,13 +217,25 @@ def _counted_splits(rows: DataFrame, now: Level, values: dict[int, np.ndarray],
         if read is None:
             return
         draw, label, _, x = read
-        cells = {f: 2 * np.searchsorted(v, x[f]) + label for f, v in values.items()}
+        members = Members(now, draw, label, x)
+        pairs = {f: i for i, f in enumerate(f for f, v in values.items() if len(v) == 2)}
+        upper = _row_set(np.array([x[f] == values[f][1] for f in pairs])) if pairs else None
+        cells = {f: 2 * np.searchsorted(v, x[f]) + label for f, v in values.items() if f not in pairs}
         for tree in range(n_trees):
+            members.grow(tree)
             sums = []
-            for k, (mine, w) in enumerate(now.members(tree, draw, x)):
-                sums.append(np.bincount(label[mine], w, 2))
-                sums += [np.bincount(cells[f][mine], w, 2 * len(values[f])) for f in now.tried[tree, k] if f in values]
-            line = np.concatenate(sums)
+            for k in range(n_nodes):
+                total, tried = members.totals(k), now.tried[tree, k].tolist()
+                sums.append(total)
+                halves = [f for f in tried if f in pairs]
+                high = dict(zip(halves, members.shared(k, upper[[pairs[f] for f in halves]]))) if halves else {}
+                rows = members.rows(k) if any(f in cells for f in tried) else None
+                for f in tried:
+                    if f in high:
+                        sums += [total - high[f], high[f]]
+                    elif f in cells:
+                        sums.append(np.bincount(cells[f][rows], members.weight[rows], 2 * len(values[f])))
+            line = np.concatenate(sums).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array([tree], pa.int32()), pa.ListArray.from_arrays([0, len(line)], pa.array(line))], ["tree", "counts"])
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
@@ -188,8 +247,9 @@ def _counted_splits(rows: DataFrame, now: Level, values: dict[int, np.ndarray],
             for f in now.tried[tree, k]:
                 if f in values:
                     v = values[f]
-                    split = _best_threshold(sums[at : at + len(v)], np.zeros(2), total, v, v[-1])
-                    at += len(v)
+                    counts, at = sums[at : at + len(v)], at + len(v)
+                    used = counts.any(axis=1)
+                    split = _best_threshold(counts[used], np.zeros(2), total, v[used], np.append(v[1:], v[-1])[used]) if used.any() else None
                     if split and split[0] > best[0]:
                         best, feature = split, int(f)
             found.append((tree, k, feature, best[1], best[0], *best[2], *total))
@@ -205,27 +265,29 @@ def _ordered_splits(ordered: DataFrame, now: Level, many: list[int]) -> list:
     wanted = {f: [(int(t), int(k)) for t, k in np.argwhere((now.tried == f).any(axis=2))] for f in many}
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """For each feature in a partition: its distinct values, and for each node that tries it the cells of its rows and weights."""
+        """For each feature in a partition: its values in order, the classes and the members of nodes."""
         read = _read(batches)
         if read is None:
             return
         draw, label, by, x = read
         for f in np.unique(by).tolist():
-            mine = by == f
-            part, ones = np.ascontiguousarray(x[:, mine]), label[mine]
-            values, run = np.unique(part[f], return_inverse=True)
-            yield f, values, _cells(f, draw[mine], part, 2 * run + ones)
+            mine = np.flatnonzero(by == f)
+            mine = mine[x[f, mine].argsort(kind="stable")]
+            part = x[:, mine]
+            yield f, part[f], label[mine], Members(now, draw[mine], label[mine], part)
 
-    def _cells(f: int, draw: np.ndarray, x: np.ndarray, cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def each(f: int, members: Members) -> Iterator[tuple[int, int]]:
+        """The nodes that try a feature, after turning to their trees."""
         last = -1
         for tree, k in wanted[f]:
             if tree != last:
-                members, last = now.members(tree, draw, x), tree
-            yield cell[members[k][0]], members[k][1]
+                members.grow(tree)
+                last = tree
+            yield tree, k
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for f, values, nodes in stretches(batches):
-            sums = np.array([np.bincount(cell & 1, w, 2) for cell, w in nodes]).ravel()
+        for f, values, _, members in stretches(batches):
+            sums = np.array([members.totals(k) for _, k in each(f, members)], float).ravel()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "feature": f, "low": values[0], "sums": sums}])
 
     before, total, after = {}, {}, {}
@@ -240,10 +302,17 @@ def _ordered_splits(ordered: DataFrame, now: Level, many: list[int]) -> list:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, found = TaskContext.get().partitionId(), []
-        for f, values, nodes in stretches(batches):
-            for (tree, k), (cell, w), start, whole in zip(wanted[f], nodes, before[part, f], total[f]):
-                counts = np.bincount(cell, w, 2 * len(values)).reshape(-1, 2)
-                split = _best_threshold(counts, start, whole, values, after[part, f])
+        for f, values, label, members in stretches(batches):
+            # The next value after each row's own.
+            upper = np.append(values, after[part, f])[np.searchsorted(values, values, "right")]
+            for (tree, k), start, whole in zip(each(f, members), before[part, f], total[f]):
+                # The lowest value is tried for every node, as its rows may all be in ``start``.
+                rows = np.append(0, members.rows(k))
+                weight = members.weight[rows].astype(float)
+                weight[0] = 0
+                first = np.flatnonzero(np.append(True, values[rows[1:]] != values[rows[:-1]]))
+                counts = np.add.reduceat(np.column_stack((weight * (label[rows] == 0), weight * (label[rows] == 1))), first)
+                split = _best_threshold(counts, start, whole, values[rows[first]], upper[rows[first]])
                 if split:
                     found.append((tree, k, f, split[1], split[0], *split[2], *whole))
         if found:

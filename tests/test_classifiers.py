@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import models as M
 from tessera.operators.linear import MAX_GAP, fit_linear
+from tessera.operators.trees import Level, Members
 from tessera.plans import activity, census as cs
 
 
@@ -47,6 +48,21 @@ def test_first_split_gains_most(spark, max_bins):
     assert M.fit("decision_tree", rows.repartition(4), max_bins=max_bins).thresholds[0, 0] == best
 
 
+def test_row_sets_weigh_the_members_of_each_node():
+    draw = np.random.default_rng(7)
+    x, label = np.stack([draw.normal(size=203), draw.integers(0, 2, 203)]), draw.integers(0, 2, 203)
+    tree = Level(np.array([[0, 1, 1]]), np.array([[0.3, 0.5, np.inf]]), np.zeros((1, 4, 1), int), 2, 99)
+    members = Members(tree, draw.integers(0, 2**63, 203).astype(np.uint64), label, x)
+    members.grow(0)
+    node = np.where(x[0] > 0.3, 2, x[1] > 0.5)
+    assert members.weight.max() > 1
+    for k in range(4):
+        assert members.rows(k).tolist() == np.flatnonzero((node == k) & (members.weight > 0)).tolist()
+        assert members.totals(k).tolist() == [members.weight[(node == k) & (label == c)].sum() for c in (0, 1)]
+        assert members.shared(k, members.above(1, 0.5)[None])[0].tolist() == [
+            members.weight[(node == k) & (label == c) & (x[1] > 0.5)].sum() for c in (0, 1)]
+
+
 def test_training_partitions_follow_the_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "TRAIN_ROWS", 50)
     prep = cs.prepare(spark, sf001)
