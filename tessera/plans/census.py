@@ -255,20 +255,20 @@ def prepare(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> Prepa
     """Clean, split, encode and scale the census rows for model fitting.
 
     Levels come from all model rows, also those that only test rows hold; the
-    scaler is fitted on training rows.  Training rows are laid out canonically
-    and cached for the iterative fits.
+    scaler is fitted on training rows.  Cleaned rows are stored once with their
+    split, as every fit and prediction reads them.  Training rows are laid out
+    canonically, then encoded and cached for the iterative fits.
     """
     rows = model_rows(_census(spark, data_dir))
     n = rows.count()
-    split = split_rows(rows, n, seed)
-    enc = fit_one_hot(rows, NUMERIC, CATEGORICAL)
-    encoded = split.select("person_id", "split", enc.features().alias("features"), income_label().alias("label"))
-    scaler = fit_scaler(encoded.where(F.col("split") == "train"))
-    scaled = encoded.withColumn("features", scaler.transform())
+    split = materialize(split_rows(rows, n, seed))
+    enc = fit_one_hot(split, NUMERIC, CATEGORICAL)
     partitions = max(M.TRAIN_PARTITIONS, -(-n // M.TRAIN_ROWS))
-    train = M.canonical_layout(scaled.where(F.col("split") == "train"), "person_id", partitions).persist()
-    test = scaled.where(F.col("split") == "test")
-    return Prepared(enc, scaler, train, test, M.MAX_BINS)
+    encode = lambda part: part.select("person_id", "split", enc.features().alias("features"), income_label().alias("label"))
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    scaler = fit_scaler(encode(train))
+    scale = lambda part: encode(part).withColumn("features", scaler.transform())
+    return Prepared(enc, scaler, scale(M.canonical_layout(train, "person_id", partitions)).persist(), scale(test), M.MAX_BINS)
 
 
 def _model_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

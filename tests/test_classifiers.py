@@ -63,6 +63,12 @@ def test_row_sets_weigh_the_members_of_each_node():
             members.weight[(node == k) & (label == c) & (x[1] > 0.5)].sum() for c in (0, 1)]
 
 
+def test_models_read_stored_rows(spark, sf001):
+    prep = cs.prepare(spark, sf001)
+    assert not prep.test.inputFiles() and not prep.train.inputFiles()
+    prep.train.unpersist()
+
+
 def test_training_partitions_follow_the_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(M, "TRAIN_ROWS", 50)
     prep = cs.prepare(spark, sf001)
